@@ -21,8 +21,13 @@ def csv_sink_quoted(df: DataFrame, path: str, mode: str = "overwrite", **options
     text.write.mode(mode).options(**opts).csv(path)
 
 
-def csv_sink(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
+def csv_sink(
+    df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None, **options
+) -> None:
     """Headed CSV quoting only where needed: NULL is an empty field, '' a quoted empty field."""
     opts = dict(DIALECT, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     opts.update(options)
-    df.write.mode(mode).options(**opts).csv(path)
+    writer = df.write.mode(mode).options(**opts)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)

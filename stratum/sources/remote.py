@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -14,27 +13,23 @@ from stratum.sources.csv import csv_text_scan
 _FETCHED = "file_name string, staged string, bytes long"
 
 
-def _arrow_fs(uri: str):
-    """pyarrow file system and path for a Hadoop-style URI (``file:``, ``hdfs://``, ``s3://``, ``gs://``)."""
-    from pyarrow import fs
-
-    if uri.startswith("file:"):
-        path = uri[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return fs.LocalFileSystem(), path
-    if "://" not in uri:
-        return fs.LocalFileSystem(), uri
-    return fs.FileSystem.from_uri(uri)
-
-
 def _fetch(base_uri: str, staging: str, name_col: str, timeout: float):
+    """The executor-side download; self-contained, so tasks need only the standard library and pyarrow."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import shutil
         import urllib.parse
         import urllib.request
+        import uuid as _uuid
+
+        from pyarrow import fs
 
-        filesystem, root = _arrow_fs(staging)
+        # pyarrow file system for a Hadoop-style URI: file:, a plain path, hdfs://, s3://, gs://
+        if staging.startswith("file:") or "://" not in staging:
+            path = staging[len("file:"):] if staging.startswith("file:") else staging
+            filesystem, root = fs.LocalFileSystem(), "/" + path.lstrip("/")
+        else:
+            filesystem, root = fs.FileSystem.from_uri(staging)
         filesystem.create_dir(root, recursive=True)
         for pdf in batches:
             rows = []
@@ -43,7 +38,7 @@ def _fetch(base_uri: str, staging: str, name_col: str, timeout: float):
                 target = f"{root}/{name}"
                 # a unique temporary name per attempt: a retried or speculative task never leaves a
                 # partial file under the final name
-                partial = f"{root}/.{name}.{uuid.uuid4().hex}.partial"
+                partial = f"{root}/.{name}.{_uuid.uuid4().hex}.partial"
                 with urllib.request.urlopen(url, timeout=timeout) as response:
                     with filesystem.open_output_stream(partial) as out:
                         shutil.copyfileobj(response, out, 1 << 20)
