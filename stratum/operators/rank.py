@@ -4,20 +4,25 @@ A plain ``dense_rank().over(Window.orderBy(c))`` moves every row into a single p
 distinct keys are ranked, and they are ranked in parallel:
 
 1. distinct non-NULL keys (hash aggregate with a map-side partial step, so a hot key costs one row per
-   partition);
-2. ``percentile_approx`` over those keys gives up to ``buckets - 1`` boundaries (one small driver-side row);
-3. every key gets a bucket from the boundaries; buckets are ordered, so all keys of a bucket rank above
+   map task);
+2. ``percentile_approx`` over those keys gives ``buckets - 1`` boundaries, as a scalar subquery: one small
+   array, computed once per run of the query and shipped to the tasks like a literal;
+3. every key gets a bucket, the number of boundaries ranked before it; all keys of a bucket rank before
    all keys of the next one;
 4. keys are ranked inside their bucket (one window partition per bucket, about ``keys / buckets`` each);
 5. a bucket's offset is the number of keys in the buckets before it (a window over ``buckets`` rows);
 6. rank = offset + rank in bucket; NULL gets the rank after the last key;
-7. ranks are joined back null-safely. The key table is broadcast only when its counted size is below
-   ``broadcast_keys``; above it the join shuffles and adaptive execution splits skewed key partitions.
+7. ranks are joined back null-safely. Adaptive execution measures the rank table when it is built and
+   broadcasts it only if it is small; otherwise the join shuffles and skewed key partitions (a duration
+   that a third of the rows share) are split.
+
+Nothing runs until the result is used, and the distinct keys are shuffled once: the subquery and the main
+plan share that exchange.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -26,30 +31,22 @@ _BUCKET = "__rank_bucket"
 _LOCAL = "__rank_local"
 _SIZE = "__rank_size"
 _OFFSET = "__rank_offset"
+_BOUNDS = "__rank_bounds"
 
-DEFAULT_BROADCAST_KEYS = 2_000_000
-
-
-def _bucket_expr(key: Column, bounds: list, descending: bool) -> Column:
-    """Bucket index from sorted boundaries as a balanced tree of comparisons (depth log2 of buckets).
-
-    Descending: bucket 0 holds keys above every boundary. Ascending: bucket 0 holds keys up to the first.
-    """
-
-    def build(lo: int, hi: int) -> Column:
-        # keys in this subtree belong to buckets lo..hi
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        if descending:
-            # bucket(k) = #{b >= k}; buckets lo..mid are keys above bounds[m - 1 - mid]
-            pivot = bounds[len(bounds) - 1 - mid]
-            return F.when(key > F.lit(pivot), build(lo, mid)).otherwise(build(mid + 1, hi))
-        # bucket(k) = #{b < k}; buckets lo..mid are keys up to bounds[mid]
-        pivot = bounds[mid]
-        return F.when(key <= F.lit(pivot), build(lo, mid)).otherwise(build(mid + 1, hi))
 
-    return build(0, len(bounds))
+def _with_bucket(keys: DataFrame, n_buckets: int, descending: bool) -> DataFrame:
+    """Add each key's bucket: how many approximate quantile boundaries of the keys rank before it."""
+    fractions = [i / n_buckets for i in range(1, n_buckets)]
+    if not fractions:
+        return keys.withColumn(_BUCKET, F.lit(0))
+    bounds = keys.select(F.percentile_approx(F.col(_KEY), fractions, 10_000)).scalar()
+    key = F.col(_KEY)
+    if descending:
+        before = F.filter(F.col(_BOUNDS), lambda b: b >= key)
+    else:
+        before = F.filter(F.col(_BOUNDS), lambda b: b < key)
+    # the boundaries become a column first: a subquery may not sit inside a lambda
+    return keys.withColumn(_BOUNDS, bounds).select(_KEY, F.size(before).alias(_BUCKET))
 
 
 def dense_rank_global(
@@ -58,49 +55,41 @@ def dense_rank_global(
     out: str,
     descending: bool = True,
     buckets: int | None = None,
-    broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
+    broadcast_ranks: bool = False,
 ) -> DataFrame:
     """Add ``out`` (int): 1 + the number of distinct non-NULL values of ``col`` ranked before this row's.
 
     Ties share a rank, there are no gaps, and NULL keys share the rank after the last one. Every input row
-    is kept, with its columns and order unchanged. Batch only.
+    is kept, with its columns in order. ``buckets`` defaults to ``spark.sql.shuffle.partitions``. Keys that
+    ``percentile_approx`` cannot order (strings) fall into one bucket. ``broadcast_ranks`` forces the
+    broadcast of the rank table when its size is known to be small (one row per distinct key). Batch only.
     """
     spark = df.sparkSession
     key_type = df.schema[col].dataType
     keys = df.select(F.col(col).alias(_KEY)).where(F.col(_KEY).isNotNull()).distinct()
-    n_buckets = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     orderable = isinstance(key_type, (NumericType, DateType, TimestampType, TimestampNTZType))
-    fractions = [i / n_buckets for i in range(1, n_buckets)] if orderable else []
-
-    aggs = [F.count(F.lit(1)).alias("n")]
-    if fractions:
-        aggs.append(F.percentile_approx(F.col(_KEY), fractions, 10_000).alias("bounds"))
-    stats = keys.agg(*aggs).first()
-    n_keys = stats["n"]
-    bounds = sorted(set(stats["bounds"] or [])) if fractions else []
+    n_buckets = (buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))) if orderable else 1
 
     order = F.col(_KEY).desc() if descending else F.col(_KEY).asc()
-    bucketed = keys.withColumn(_BUCKET, _bucket_expr(F.col(_KEY), bounds, descending))
+    bucketed = _with_bucket(keys, n_buckets, descending)
     local = bucketed.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(order)))
-    offsets = (
-        bucketed.groupBy(_BUCKET)
-        .agg(F.count(F.lit(1)).alias(_SIZE))
-        .withColumn(
-            _OFFSET,
-            F.coalesce(
-                F.sum(_SIZE).over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .select(_BUCKET, _OFFSET)
+    sizes = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_SIZE))
+    # one row per bucket: a bounded window and a bounded broadcast
+    offsets = sizes.select(
+        _BUCKET,
+        F.coalesce(
+            F.sum(_SIZE).over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias(_OFFSET),
     )
-    # offsets has one row per bucket: a bounded broadcast
     ranked = local.join(F.broadcast(offsets), _BUCKET).select(
         F.col(_KEY), (F.col(_OFFSET) + F.col(_LOCAL)).cast("int").alias(out)
     )
-    null_rank = spark.range(1).select(F.lit(None).cast(key_type).alias(_KEY), F.lit(n_keys + 1).cast("int").alias(out))
+    null_rank = sizes.agg(
+        F.lit(None).cast(key_type).alias(_KEY),
+        (F.coalesce(F.sum(_SIZE), F.lit(0)) + 1).cast("int").alias(out),
+    )
     ranked = ranked.unionByName(null_rank)
-    if n_keys + 1 <= broadcast_keys:
+    if broadcast_ranks:
         ranked = F.broadcast(ranked)
     joined = df.join(ranked, df[col].eqNullSafe(ranked[_KEY]), "left")
     return joined.select(*[df[c] for c in df.columns], ranked[out])

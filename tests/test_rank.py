@@ -42,9 +42,9 @@ def test_rank_all_null_and_empty(spark):
     assert dense_rank_global(empty, "k", "r").count() == 0
 
 
-def test_rank_without_broadcast(spark):
+def test_rank_with_forced_broadcast(spark):
     df = spark.createDataFrame([(i, i % 97) for i in range(2000)], "id int, k int")
-    got = dense_rank_global(df, "k", "r", buckets=8, broadcast_keys=0)
+    got = dense_rank_global(df, "k", "r", buckets=8, broadcast_ranks=True)
     assert _bag(got) == _bag(_plain(df, "k", True))
 
 
@@ -61,3 +61,16 @@ def test_ranked_counts_over_many_groups(spark):
     plain = df.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
     plain = plain.withColumn("rank", F.dense_rank().over(Window.orderBy(F.desc("n"))))
     assert _bag(got) == _bag(plain)
+
+
+def test_rank_of_text_keys_uses_one_bucket(spark):
+    df = spark.createDataFrame([(i, f"k{i % 5}") for i in range(50)] + [(99, None)], "id int, k string")
+    assert _bag(dense_rank_global(df, "k", "r")) == _bag(_plain(df, "k", True))
+
+
+def test_rank_is_lazy(spark):
+    df = spark.createDataFrame([(i, i % 7) for i in range(100)], "id int, k int")
+    tracker = spark.sparkContext.statusTracker()
+    before = len(tracker.getJobIdsForGroup())
+    dense_rank_global(df, "k", "r")
+    assert len(tracker.getJobIdsForGroup()) == before
