@@ -2,13 +2,14 @@
 
 All of them aggregate in two steps (a partial aggregate in every map task, a final one after the shuffle),
 so a key holding a third of the rows shuffles one partial row per map task, not a third of the table.
+Sketch aggregates add a salted middle level, so the final merge of a hot key stays small too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.operators.rank import dense_rank_global
@@ -31,11 +32,31 @@ def ranked_counts(
     return dense_rank_global(count_by(df, key, count_col), count_col, rank_col, descending=True)
 
 
+def _salt(buckets: int | None, df: DataFrame) -> Column:
+    """Map-side salt: the input partition modulo ``buckets``; deterministic for a given input."""
+    n = buckets or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return F.pmod(F.spark_partition_id(), F.lit(n))
+
+
 def approx_distinct_by(
-    df: DataFrame, key: str, value: str, out: str, relative_sd: float = 0.01
+    df: DataFrame,
+    key: str,
+    value: str,
+    out: str,
+    lg_config_k: int = 14,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per ``key`` (sketches merge map-side)."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd=relative_sd).cast("double").alias(out))
+    """HyperLogLog estimate of distinct non-NULL ``value`` per ``key`` (relative error about 0.8% at 14).
+
+    Two levels: sketches per (key, salt), then one union per key. A key holding a third of the rows is
+    merged by ``salt_buckets`` tasks first, so no task receives one sketch from every map task.
+    """
+    partial = df.groupBy(F.col(key), _salt(salt_buckets, df).alias("__salt")).agg(
+        F.hll_sketch_agg(F.col(value), lg_config_k).alias("__hll")
+    )
+    return partial.groupBy(key).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("__hll")).cast("double").alias(out)
+    )
 
 
 def approx_quantiles_by(
@@ -44,20 +65,31 @@ def approx_quantiles_by(
     value: str,
     fractions: Sequence[float],
     names: Sequence[str],
-    accuracy: int = 10_000,
+    k: int = 2000,
     count_col: str = "n",
+    salt_buckets: int | None = None,
 ) -> DataFrame:
-    """Exact row count and approximate quantiles of ``value`` per ``key``, NULL values ignored.
+    """Exact row count and approximate quantiles of integer ``value`` per ``key``, NULL values ignored.
 
-    ``percentile_approx`` keeps a mergeable summary per group; its rank error is at most 1/accuracy of the
-    group's size.
+    KLL sketches (rank error about 0.2% at k = 2000) are built per (key, salt) and merged per key, so a
+    handful of keys over a huge table never funnel every map task's sketch into one task. Each quantile
+    is a value that occurs in the data.
     """
     present = df.where(F.col(value).isNotNull())
-    q = F.percentile_approx(F.col(value), list(fractions), accuracy)
-    agg = present.groupBy(key).agg(F.count(F.lit(1)).cast("bigint").alias(count_col), q.alias("__q"))
+    partial = present.groupBy(F.col(key), _salt(salt_buckets, df).alias("__salt")).agg(
+        F.kll_sketch_agg_bigint(F.col(value).cast("bigint"), k).alias("__kll"),
+        F.count(F.lit(1)).alias("__n"),
+    )
+    merged = partial.groupBy(key).agg(
+        F.kll_merge_agg_bigint("__kll", k).alias("__kll"),
+        F.sum("__n").cast("bigint").alias(count_col),
+    )
     value_type = df.schema[value].dataType
-    return agg.select(
+    return merged.select(
         key,
         count_col,
-        *[F.col("__q")[i].cast(value_type).alias(n) for i, n in enumerate(names)],
+        *[
+            F.kll_sketch_get_quantile_bigint("__kll", F.lit(float(f))).cast(value_type).alias(n)
+            for f, n in zip(fractions, names)
+        ],
     )

@@ -302,12 +302,12 @@ def cast_size_per_show(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_shows_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    """HyperLogLog++ distinct show ids per country over gold countries (1% standard error)."""
+    """HyperLogLog distinct show ids per country over gold countries (about 0.8% relative error)."""
     return approx_distinct_by(_gold_lookup_rows(spark, source_dir, "countries"), "country", "show_id", "est_shows")
 
 
 def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Median, 90th and 99th percentile of silver minutes per type code (rank error 1/10,000)."""
+    """Median, 90th and 99th percentile of silver minutes per type code (KLL, rank error about 0.2%)."""
     typed = typed_titles(_titles(spark, source_dir))
     return approx_quantiles_by(
         typed, "type_flag", "duration_minutes", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], count_col="n"

@@ -39,3 +39,22 @@ def test_duration_quantiles_within_one_percent_of_rank(spark, folder):
             lo = vs[max(1, math.floor((f - 0.01) * n)) - 1]
             hi = vs[min(n, math.ceil((f + 0.01) * n)) - 1]
             assert lo <= got[flag][name] <= hi
+
+
+def test_sketches_on_a_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from stratum.operators import approx_distinct_by, approx_quantiles_by
+
+    # one group holds a third of the rows and most distinct values
+    df = spark.range(90_000, numPartitions=12).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("g"), (F.col("id") % 50).cast("string"))).alias("g"),
+        (F.col("id") % 40_000).cast("string").alias("v"),
+        (F.col("id") % 1_000).cast("int").alias("m"),
+    )
+    est = {r.g: r.est for r in approx_distinct_by(df, "g", "v", "est", salt_buckets=4).collect()}
+    exact = {r.g: r.n for r in df.groupBy("g").agg(F.countDistinct("v").alias("n")).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[g] - n) <= 0.05 * n for g, n in exact.items())
+    q = approx_quantiles_by(df, "g", "m", [0.5], ["p50"], salt_buckets=4).where("g = 'hot'").first()
+    assert q.n == 30_000 and 480 <= q.p50 <= 520
