@@ -9,8 +9,7 @@ from stratum.operators.quality import rules_from_table
 from stratum.plans.gold import gold_lookups, gold_titles
 from stratum.plans.lookups import gold_name_for, manifest_copy, pairs_of, promote_datasets
 from stratum.plans.silver import refresh_silver_titles
-from stratum.sources.tables import table_scan
-from stratum.streaming.ingest import IngestPaths, ingest_catch_up
+from stratum.streaming.ingest import IngestPaths, bronze_rows, ingest_catch_up
 
 TITLES_FOLDER = "titles_landing"
 
@@ -18,8 +17,7 @@ TITLES_FOLDER = "titles_landing"
 def titles_ingest_paths(lake: Lake, landing_folder: str = TITLES_FOLDER) -> IngestPaths:
     return IngestPaths(
         raw=lake.raw(landing_folder),
-        bronze=lake.bronze("titles"),
-        quarantine=lake.bronze("titles_quarantine"),
+        landed=lake.bronze("titles"),
         state=lake.state("titles_ingest"),
     )
 
@@ -45,7 +43,7 @@ def raw_to_gold(
     pairs = pairs_of(promotion_pairs)
     silver_lookups = promote_datasets(spark, pairs, lake)
     silver_titles = lake.silver("titles")
-    refresh_silver_titles(spark, table_scan(spark, paths.bronze), silver_titles)
+    refresh_silver_titles(spark, bronze_rows(spark, paths), silver_titles)
     gold_lookups(
         spark, lake, {gold_name_for(t): p for t, p in silver_lookups.items()},
         rules_from_table(quality_rules, "lookups"),

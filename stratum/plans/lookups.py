@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.lake import Lake
+from stratum.plans.concurrent import run_all
 from stratum.sinks.csv import csv_sink_quoted
 from stratum.sinks.tables import table_append
 from stratum.sources.csv import csv_scan_infer, csv_text_scan
@@ -33,26 +34,33 @@ def manifest_copy(
     landing_folder: str | None = None,
     folder_col: str = "folder_name",
     file_col: str = "file_name",
+    multiline: bool = True,
 ) -> dict[str, str]:
     """Copy each listed CSV file to its own bronze folder as fully quoted CSV, every column as text.
 
     Files are fetched on the executors into shared staging (retry-safe), then each is rewritten into
     ``bronze/<folder_name>`` with its columns as delivered: no mapping, conversion, trimming or
-    truncation. A second copy replaces the folders. With ``landing_folder`` the copy first checks that a
-    file has landed there. Returns folder name -> bronze path.
+    truncation. The rewrites of different files run concurrently. A second copy replaces the folders.
+    With ``landing_folder`` the copy first checks that a file has landed there. ``multiline=False`` lets
+    Spark split large files when no value holds a line break. Returns folder name -> bronze path.
     """
     if landing_folder is not None:
         require_landed(spark, landing_folder)
     staging = lake.layer(f"_staging/copy-{uuid.uuid4().hex[:12]}")
     staged = dict(fetch_to_staging(manifest, base_uri, staging, file_col))
     entries = manifest.select(folder_col, file_col).collect()  # the manifest: a handful of entries
-    out = {}
-    for entry in entries:
-        target = lake.bronze(entry[folder_col])
-        rows = csv_text_scan(spark, staged[entry[file_col]], multiline=True, keep_empty_strings=True)
-        csv_sink_quoted(rows, target, mode="overwrite")
-        out[entry[folder_col]] = target
-    return out
+
+    def copy(folder: str, file_name: str):
+        def run() -> str:
+            target = lake.bronze(folder)
+            rows = csv_text_scan(spark, staged[file_name], multiline=multiline, keep_empty_strings=True)
+            csv_sink_quoted(rows, target, mode="overwrite")
+            return target
+
+        return run
+
+    targets = run_all([copy(e[folder_col], e[file_col]) for e in entries])
+    return {e[folder_col]: t for e, t in zip(entries, targets)}
 
 
 def promote_datasets(
@@ -63,15 +71,24 @@ def promote_datasets(
 ) -> dict[str, str]:
     """Append each bronze CSV folder to its silver table, inferring column types on every run.
 
-    Takes one (source folder, target folder) pair or many; each pair is one distributed read and write.
-    Re-running appends the whole folder again, as the pipeline it models does. Returns target -> path.
+    Takes one (source folder, target folder) pair or many; each pair is one distributed read and write,
+    and pairs run concurrently (two pairs must not share a target). Re-running appends the whole folder
+    again. Returns target -> path.
     """
-    out = {}
-    for source, target in pairs:
-        rows = csv_scan_infer(spark, lake.bronze(source), multiline=multiline)
-        table_append(rows, lake.silver(target))
-        out[target] = lake.silver(target)
-    return out
+    pairs = list(pairs)
+    if len({t for _, t in pairs}) != len(pairs):
+        raise ValueError("two promotion pairs write the same target folder")
+
+    def promote(source: str, target: str):
+        def run() -> str:
+            rows = csv_scan_infer(spark, lake.bronze(source), multiline=multiline)
+            table_append(rows, lake.silver(target))
+            return lake.silver(target)
+
+        return run
+
+    paths = run_all([promote(s, t) for s, t in pairs])
+    return {t: p for (_, t), p in zip(pairs, paths)}
 
 
 def pairs_of(pairs_df: DataFrame, source_col: str = "sourcefolder", target_col: str = "targetfolder") -> list[tuple[str, str]]:

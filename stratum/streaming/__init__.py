@@ -2,10 +2,12 @@
 
 from stratum.streaming.ingest import (
     IngestPaths,
+    bronze_rows,
     first_header,
     ingest_catch_up,
     ingest_continuous,
     landed_rows,
+    quarantined_rows,
     start_ingest,
 )
 from stratum.streaming.sinks import (
@@ -21,12 +23,14 @@ __all__ = [
     "CATCH_UP",
     "IngestPaths",
     "await_all",
+    "bronze_rows",
     "every",
     "first_header",
     "incremental_catch_up",
     "ingest_catch_up",
     "ingest_continuous",
     "landed_rows",
+    "quarantined_rows",
     "start_ingest",
     "stream_path_sink",
     "stream_table_sink",

@@ -4,12 +4,14 @@ Every delivered file has an entry in a landing log (file name, file id, header l
 time). The first file of the dataset to arrive fixes the stored schema: its header, every column text. The
 schema is stored beside the checkpoint and reused after a restart.
 
-Files whose header differs from the stored one are not landed: binding their columns by position would
-swap values. Their rows go to a quarantine table instead, each value taken from the column its own header
-names, together with the header and file id, so they can be inspected and replayed.
-
-Two streaming queries share the source: one appends accepted rows to bronze, one appends rejected rows to
-quarantine. Both use file sinks, whose logs make every file land exactly once across restarts.
+Files whose header differs from the stored one are not landed in bronze: binding their columns by
+position would swap values. Their rows are set aside in quarantine instead, each value taken from the
+column its own header names, together with the header and file name, so they can be inspected and replayed.
+
+One streaming query parses every file once and appends to a landing table partitioned by
+``landing_status``: the ``accepted`` partition is bronze, the ``rejected`` partition is quarantine. The
+file-sink log makes every file land exactly once across restarts; readers go through that log and prune
+to their partition.
 """
 
 from __future__ import annotations
@@ -22,17 +24,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stratum.sources.csv import csv_stream_source, header_columns, stored_schema, text_schema
-from stratum.streaming.sinks import CATCH_UP, await_all, stream_path_sink
+from stratum.streaming.sinks import CATCH_UP, await_all
 
 _FILE = "__landed_file"
+LANDING_STATUS = "landing_status"
+ACCEPTED = "accepted"
+REJECTED = "rejected"
+_AUDIT = ["header", "file_name", LANDING_STATUS]
 
 
 @dataclass(frozen=True)
 class IngestPaths:
     raw: str          # landing folder the delivered files appear in
-    bronze: str       # accepted rows
-    quarantine: str   # rows of files whose header differs from the stored schema
-    state: str        # stored schema and checkpoints
+    landed: str       # landing table: bronze (accepted) and quarantine (rejected) partitions
+    state: str        # stored schema and checkpoint
 
 
 def first_header(landing_log: DataFrame, dataset: str) -> str:
@@ -93,20 +98,39 @@ def start_ingest(
     trigger: dict | None = None,
     multiline: bool = True,
     max_files_per_trigger: int | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the bronze and quarantine streams; returns both queries (the caller stops or awaits them)."""
+) -> StreamingQuery:
+    """Start the landing stream; the caller stops or awaits the returned query."""
     schema = stored_schema(
         spark, paths.state, lambda: text_schema(header_columns(first_header(landing_log, dataset)))
     )
     stored = ",".join(schema.fieldNames())
     accepted = F.coalesce(F.col("header") == F.lit(stored), F.lit(False))
     rows = landed_rows(spark, paths.raw, schema, landing_log, dataset, multiline, max_files_per_trigger)
-    bronze = rows.where(accepted).select(*schema.fieldNames(), "file_id")
-    rejected = rows.where(~accepted)
-    trig = trigger or CATCH_UP
-    q_bronze = stream_path_sink(bronze, paths.bronze, f"{paths.state}/bronze", trig)
-    q_quarantine = stream_path_sink(rejected, paths.quarantine, f"{paths.state}/quarantine", trig)
-    return q_bronze, q_quarantine
+    status = F.when(accepted, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias(LANDING_STATUS)
+    return (
+        rows.select("*", status)
+        .writeStream.format("parquet")
+        .partitionBy(LANDING_STATUS)
+        .option("checkpointLocation", f"{paths.state}/landing")
+        .outputMode("append")
+        .trigger(**(trigger or CATCH_UP))
+        .start(paths.landed)
+    )
+
+
+def _landed(spark: SparkSession, paths: IngestPaths, status: str) -> DataFrame:
+    return spark.read.parquet(paths.landed).where(F.col(LANDING_STATUS) == status)
+
+
+def bronze_rows(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """The bronze table: rows of accepted files, stored-schema columns and ``file_id``."""
+    df = _landed(spark, paths, ACCEPTED)
+    return df.select(*[c for c in df.columns if c not in _AUDIT])
+
+
+def quarantined_rows(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """Rows of files whose header differs from the stored one, with that header and the file name."""
+    return _landed(spark, paths, REJECTED).drop(LANDING_STATUS)
 
 
 def ingest_catch_up(
@@ -115,10 +139,14 @@ def ingest_catch_up(
     landing_log: DataFrame,
     dataset: str,
     multiline: bool = True,
+    max_files_per_trigger: int | None = None,
     timeout_s: float = 3600.0,
 ) -> None:
     """Land every file delivered since the last run, then stop."""
-    await_all(list(start_ingest(spark, paths, landing_log, dataset, CATCH_UP, multiline)), timeout_s)
+    await_all(
+        [start_ingest(spark, paths, landing_log, dataset, CATCH_UP, multiline, max_files_per_trigger)],
+        timeout_s,
+    )
 
 
 def ingest_continuous(
@@ -128,6 +156,9 @@ def ingest_continuous(
     dataset: str,
     every: str = "10 seconds",
     multiline: bool = True,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Keep landing new files at a fixed interval until the queries are stopped."""
-    return start_ingest(spark, paths, landing_log, dataset, {"processingTime": every}, multiline)
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep landing new files at a fixed interval until the query is stopped."""
+    return start_ingest(
+        spark, paths, landing_log, dataset, {"processingTime": every}, multiline, max_files_per_trigger
+    )

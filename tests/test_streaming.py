@@ -13,8 +13,7 @@ from stratum.lake import Lake
 from stratum.plans import gold as gold_plan
 from stratum.plans.silver import refresh_silver_titles
 from stratum.sinks import csv_sink, table_append
-from stratum.sources import table_scan
-from stratum.streaming import IngestPaths, ingest_catch_up, ingest_continuous
+from stratum.streaming import IngestPaths, bronze_rows, ingest_catch_up, ingest_continuous, quarantined_rows
 
 TITLES = "show_id string, type string, title string, duration_minutes string, duration_seasons string"
 LOG = "file_id bigint, dataset string, file_name string, landed_at timestamp, header string"
@@ -88,7 +87,7 @@ def _deliver(spark, rows, columns, landing, name):
 
 def test_ingest_stores_schema_and_sets_drifted_files_aside(spark):
     root = tempfile.mkdtemp(prefix="stratum-ingest-")
-    paths = IngestPaths(f"{root}/raw", f"{root}/bronze", f"{root}/quarantine", f"{root}/_state/ingest")
+    paths = IngestPaths(f"{root}/raw", f"{root}/landed", f"{root}/_state/ingest")
     reordered = ["show_id", "title", "type", "duration_minutes", "duration_seasons"]
     log = spark.createDataFrame(
         [
@@ -106,21 +105,22 @@ def test_ingest_stores_schema_and_sets_drifted_files_aside(spark):
     _deliver(spark, f1, HEADER.split(","), paths.raw, "t1.csv")
     ingest_catch_up(spark, paths, log, "titles")
     ingest_catch_up(spark, paths, log, "titles")
-    bronze = lambda: _bag(table_scan(spark, paths.bronze).select(*HEADER.split(","), "file_id"))
+    bronze = lambda: _bag(bronze_rows(spark, paths))
     assert bronze() == Counter([r + (1,) for r in f1])
     _deliver(spark, f2, reordered, paths.raw, "t2.csv")
     _deliver(spark, f3, HEADER.split(","), paths.raw, "t3.csv")
     # the first file's header stays the stored schema even if the log later says otherwise
     ingest_catch_up(spark, paths, log.withColumn("landed_at", F.lit(datetime(2024, 5, 1)).cast("timestamp")), "titles")
     assert bronze() == Counter([r + (1,) for r in f1] + [r + (3,) for r in f3])
-    quarantined = table_scan(spark, paths.quarantine)
+    quarantined = quarantined_rows(spark, paths)
     assert _bag(quarantined.select(*HEADER.split(","), "file_id")) == Counter([f2[0] + (2,)])
     assert quarantined.first()["header"] == ",".join(reordered)
+    assert bronze_rows(spark, paths).columns == HEADER.split(",") + ["file_id"]
 
 
 def test_continuous_ingest_restarts_without_repeating_files(spark):
     root = tempfile.mkdtemp(prefix="stratum-ingest-")
-    paths = IngestPaths(f"{root}/raw", f"{root}/bronze", f"{root}/quarantine", f"{root}/_state/ingest")
+    paths = IngestPaths(f"{root}/raw", f"{root}/landed", f"{root}/_state/ingest")
     log = spark.createDataFrame(
         [(1, "titles", "a.csv", datetime(2024, 1, 1), HEADER), (2, "titles", "b.csv", datetime(2024, 1, 2), HEADER)], LOG
     )
@@ -128,11 +128,9 @@ def test_continuous_ingest_restarts_without_repeating_files(spark):
     for step in range(2):
         if step == 1:
             _deliver(spark, [("2", "Movie", "B", "2", None)], HEADER.split(","), paths.raw, "b.csv")
-        queries = ingest_continuous(spark, paths, log, "titles", every="1 second")
+        query = ingest_continuous(spark, paths, log, "titles", every="1 second")
         try:
-            for q in queries:
-                q.processAllAvailable()
+            query.processAllAvailable()
         finally:
-            for q in queries:
-                q.stop()
-    assert sorted(r.show_id for r in table_scan(spark, paths.bronze).collect()) == ["1", "2"]
+            query.stop()
+    assert sorted(r.show_id for r in bronze_rows(spark, paths).collect()) == ["1", "2"]
