@@ -74,14 +74,20 @@ def gold_lookups(
     rules: Rules,
     trigger: dict | None = None,
     timeout_s: float = 3600.0,
+    max_files_per_trigger: int | None = None,
 ) -> dict[str, str]:
     """Stream every silver lookup (gold table name -> silver path) into its gold table through ``rules``.
 
     The streams are independent and run concurrently. Rows appended to silver later arrive exactly once in
-    the next run. Returns gold table name -> qualified catalog name.
+    the next run. ``max_files_per_trigger`` splits a large backlog into bounded micro-batches. Returns
+    gold table name -> qualified catalog name.
     """
     queries = [
-        publish(spark, lake, target, drop_invalid(table_stream_source(spark, path), rules), trigger=trigger)
+        publish(
+            spark, lake, target,
+            drop_invalid(table_stream_source(spark, path, max_files_per_trigger=max_files_per_trigger), rules),
+            trigger=trigger,
+        )
         for target, path in silver_paths.items()
     ]
     if (trigger or CATCH_UP) == CATCH_UP:
@@ -90,10 +96,16 @@ def gold_lookups(
 
 
 def gold_titles_staging(
-    spark: SparkSession, lake: Lake, silver_path: str, full_refresh: bool = False, timeout_s: float = 3600.0
+    spark: SparkSession,
+    lake: Lake,
+    silver_path: str,
+    full_refresh: bool = False,
+    timeout_s: float = 3600.0,
+    max_files_per_trigger: int | None = None,
 ) -> str:
     """Unfiltered incremental copy of silver titles; NULL and empty ids are kept."""
-    await_all([publish(spark, lake, STAGING, table_stream_source(spark, silver_path), full_refresh)], timeout_s)
+    source = table_stream_source(spark, silver_path, max_files_per_trigger=max_files_per_trigger)
+    await_all([publish(spark, lake, STAGING, source, full_refresh)], timeout_s)
     return lake.table(STAGING)
 
 
