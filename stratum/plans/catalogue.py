@@ -167,6 +167,23 @@ def titles_header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return files.where(F.col("header") != stored).select("file_id", "file_name", "landed_at", "header")
 
 
+def late_landed_files(spark: SparkSession, source_dir: str, min_days: int = 20) -> DataFrame:
+    """Landing audit: files that arrived ``min_days`` or more after the date in their name.
+
+    The ingest goes by arrival, so a late file still lands; this lists which ones came late and by how
+    much. Files whose name carries no date (re-sent files) are not judged.
+    """
+    files = source_table(spark, source_dir, "landed_files")
+    nominal = F.try_to_date(F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    days = F.datediff(F.to_date("landed_at"), F.col("nominal_date"))
+    return (
+        files.select("file_id", "dataset", "file_name", nominal.alias("nominal_date"), "landed_at")
+        .where(F.col("nominal_date").isNotNull())
+        .withColumn("days_late", days)
+        .where(F.col("days_late") >= min_days)
+    )
+
+
 # ---------------------------------------------------------------- tables and files
 
 def titles_table_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
