@@ -53,9 +53,14 @@ def first_header(landing_log: DataFrame, dataset: str) -> str:
 
 
 def _by_own_header(positional: list[str], header: Column, column: str) -> Column:
-    """Value of ``column`` in a row parsed by position, looked up through the file's own header."""
+    """Value of ``column`` in a row parsed by position, looked up through the file's own header.
+
+    Rows of files under the stored header (almost all of them) keep their positional value as it is.
+    """
+    stored = ",".join(positional)
     slot = F.array_position(F.split(header, ","), F.lit(column)).cast("int")
-    return F.when(slot > 0, F.get(F.array(*[F.col(c) for c in positional]), slot - 1))
+    by_name = F.when(slot > 0, F.get(F.array(*[F.col(c) for c in positional]), slot - 1))
+    return F.when(header == F.lit(stored), F.col(column)).otherwise(by_name)
 
 
 def landed_rows(
