@@ -27,9 +27,12 @@ def ranked_counts(
     """Rows per ``key`` with a dense rank of the counts, most first, over all groups.
 
     The rank is computed on the distinct count values in parallel (``dense_rank_global``), never by a
-    single-partition window over the groups.
+    single-partition window over the groups. k distinct counts need at least k(k+1)/2 rows, so a trillion
+    rows give at most about 1.4 million distinct counts: the rank table is always small enough to broadcast.
     """
-    return dense_rank_global(count_by(df, key, count_col), count_col, rank_col, descending=True)
+    return dense_rank_global(
+        count_by(df, key, count_col), count_col, rank_col, descending=True, broadcast_ranks=True
+    )
 
 
 def _salt(buckets: int | None, df: DataFrame) -> Column:

@@ -7,22 +7,24 @@ distinct keys are ranked, and they are ranked in parallel:
    map task);
 2. ``percentile_approx`` over those keys gives ``buckets - 1`` boundaries, as a scalar subquery: one small
    array, computed once per run of the query and shipped to the tasks like a literal;
-3. every key gets a bucket, the number of boundaries ranked before it; all keys of a bucket rank before
-   all keys of the next one;
+3. every key gets a bucket, the number of boundaries ranked before it, by binary search over the array;
+   all keys of a bucket rank before all keys of the next one;
 4. keys are ranked inside their bucket (one window partition per bucket, about ``keys / buckets`` each);
 5. a bucket's offset is the number of keys in the buckets before it (a window over ``buckets`` rows);
 6. rank = offset + rank in bucket; NULL gets the rank after the last key;
-7. ranks are joined back null-safely. Adaptive execution measures the rank table when it is built and
-   broadcasts it only if it is small; otherwise the join shuffles and skewed key partitions (a duration
-   that a third of the rows share) are split.
+7. ranks are joined back null-safely. The rank table has one row per distinct key; it is broadcast when
+   its size is bounded: by the caller (``broadcast_ranks=True``, e.g. ranks of counts, whose distinct
+   values k satisfy k(k+1)/2 <= rows) or by a HyperLogLog estimate of the distinct keys taken first (one
+   scan of the key column, sketches merged map-side). Above ``broadcast_limit`` keys the join shuffles and
+   adaptive execution splits skewed key partitions (a duration that a third of the rows share).
 
-Nothing runs until the result is used, and the distinct keys are shuffled once: the subquery and the main
-plan share that exchange.
+With ``broadcast_ranks`` given, nothing runs until the result is used. The distinct keys are shuffled once:
+the subquery and the main plan share that exchange.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -33,6 +35,28 @@ _SIZE = "__rank_size"
 _OFFSET = "__rank_offset"
 _BOUNDS = "__rank_bounds"
 
+# distinct keys up to which the rank table (key, int rank) is broadcast: tens of megabytes at most
+DEFAULT_BROADCAST_LIMIT = 2_000_000
+
+
+def _bucket_tree(key: Column, bounds: Column, m: int, descending: bool) -> Column:
+    """Bucket of ``key`` from ``m`` sorted boundaries by binary search: about log2(m) comparisons.
+
+    Descending: bucket = number of boundaries >= key (0 holds the largest keys). Ascending: number of
+    boundaries < key. Plain comparisons against array elements, so it stays cheap and code-generated
+    even where the optimizer moves it below the distinct onto every input row.
+    """
+
+    def build(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        if descending:
+            return F.when(key > bounds[m - 1 - mid], build(lo, mid)).otherwise(build(mid + 1, hi))
+        return F.when(key <= bounds[mid], build(lo, mid)).otherwise(build(mid + 1, hi))
+
+    return build(0, m)
+
 
 def _with_bucket(keys: DataFrame, n_buckets: int, descending: bool) -> DataFrame:
     """Add each key's bucket: how many approximate quantile boundaries of the keys rank before it."""
@@ -40,13 +64,10 @@ def _with_bucket(keys: DataFrame, n_buckets: int, descending: bool) -> DataFrame
     if not fractions:
         return keys.withColumn(_BUCKET, F.lit(0))
     bounds = keys.select(F.percentile_approx(F.col(_KEY), fractions, 10_000)).scalar()
-    key = F.col(_KEY)
-    if descending:
-        before = F.filter(F.col(_BOUNDS), lambda b: b >= key)
-    else:
-        before = F.filter(F.col(_BOUNDS), lambda b: b < key)
-    # the boundaries become a column first: a subquery may not sit inside a lambda
-    return keys.withColumn(_BOUNDS, bounds).select(_KEY, F.size(before).alias(_BUCKET))
+    bucket = _bucket_tree(F.col(_KEY), F.col(_BOUNDS), len(fractions), descending)
+    # the subquery is bound to one column, so the tree refers to it once; the bucket is non-NULL by
+    # construction and said so, or the optimizer infers a "bucket IS NOT NULL" filter and pushes it down
+    return keys.withColumn(_BOUNDS, bounds).select(_KEY, F.coalesce(bucket, F.lit(0)).alias(_BUCKET))
 
 
 def dense_rank_global(
@@ -55,14 +76,16 @@ def dense_rank_global(
     out: str,
     descending: bool = True,
     buckets: int | None = None,
-    broadcast_ranks: bool = False,
+    broadcast_ranks: bool | None = None,
+    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """Add ``out`` (int): 1 + the number of distinct non-NULL values of ``col`` ranked before this row's.
 
     Ties share a rank, there are no gaps, and NULL keys share the rank after the last one. Every input row
     is kept, with its columns in order. ``buckets`` defaults to ``spark.sql.shuffle.partitions``. Keys that
-    ``percentile_approx`` cannot order (strings) fall into one bucket. ``broadcast_ranks`` forces the
-    broadcast of the rank table when its size is known to be small (one row per distinct key). Batch only.
+    ``percentile_approx`` cannot order (strings) fall into one bucket. ``broadcast_ranks``: True when the
+    caller can bound the number of distinct keys, False to never broadcast, None to estimate it first and
+    broadcast below ``broadcast_limit``. Batch only.
     """
     spark = df.sparkSession
     key_type = df.schema[col].dataType
@@ -89,6 +112,9 @@ def dense_rank_global(
         (F.coalesce(F.sum(_SIZE), F.lit(0)) + 1).cast("int").alias(out),
     )
     ranked = ranked.unionByName(null_rank)
+    if broadcast_ranks is None:
+        estimate = df.select(F.approx_count_distinct(F.col(col), rsd=0.05)).first()[0]
+        broadcast_ranks = estimate * 1.25 <= broadcast_limit
     if broadcast_ranks:
         ranked = F.broadcast(ranked)
     joined = df.join(ranked, df[col].eqNullSafe(ranked[_KEY]), "left")

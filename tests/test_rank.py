@@ -30,7 +30,8 @@ def test_rank_matches_window(spark, descending, buckets, key_type):
         k = None if rng.random() < 0.05 else rng.choice([rng.randint(-50, 50), 0, 0, 0, rng.randint(0, 10**6)])
         rows.append((i, float(k) / 4 if key_type == "double" and k is not None else k))
     df = spark.createDataFrame(rows, f"id int, k {key_type}")
-    got = dense_rank_global(df, "k", "r", descending=descending, buckets=buckets)
+    got = dense_rank_global(df, "k", "r", descending=descending, buckets=buckets,
+                            broadcast_ranks=None if buckets != 3 else False)
     assert got.columns == ["id", "k", "r"]
     assert _bag(got) == _bag(_plain(df, "k", descending))
 
@@ -72,5 +73,13 @@ def test_rank_is_lazy(spark):
     df = spark.createDataFrame([(i, i % 7) for i in range(100)], "id int, k int")
     tracker = spark.sparkContext.statusTracker()
     before = len(tracker.getJobIdsForGroup())
-    dense_rank_global(df, "k", "r")
+    dense_rank_global(df, "k", "r", broadcast_ranks=False)
+    dense_rank_global(df, "k", "r", broadcast_ranks=True)
     assert len(tracker.getJobIdsForGroup()) == before
+
+
+def test_rank_broadcast_decision(spark):
+    df = spark.createDataFrame([(i, i % 50) for i in range(1000)], "id int, k int")
+    small = dense_rank_global(df, "k", "r")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in small and "LeftOuter" in small
+    assert _bag(dense_rank_global(df, "k", "r", broadcast_limit=10)) == _bag(_plain(df, "k", True))
