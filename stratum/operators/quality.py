@@ -78,3 +78,16 @@ def rule_metrics(df: DataFrame, rules: Rules, target: str) -> DataFrame:
         F.col("rows_checked").cast("bigint"),
         F.col("r.rows_failed").cast("bigint").alias("rows_failed"),
     )
+
+
+def observe_rules(df: DataFrame, rules: Rules, observation: str) -> DataFrame:
+    """Attach per-rule counts to every batch or micro-batch of ``df`` under the name ``observation``.
+
+    The counts (``rows_checked`` and ``failed_<i>`` for the i-th rule, in the order of ``rules``) are
+    computed as the rows pass, with no extra scan; a streaming query reports them in each progress's
+    observed metrics. Put it before ``drop_invalid`` to count the rows a table run checks.
+    """
+    aggs = [F.count(F.lit(1)).alias("rows_checked")] + [
+        F.count(F.when(~rule_holds(p), F.lit(1))).alias(f"failed_{i}") for i, p in enumerate(rules.values())
+    ]
+    return df.observe(observation, *aggs)

@@ -4,6 +4,8 @@ Lookups stream from their silver tables and drop rows failing the lookup rules.
 unfiltered into a staging table; a streaming view adds ``newflag``; the final table streams from that view
 through the titles rules.
 
+Every run appends its per-rule checked and failed counts, observed as the rows pass, to an audit table.
+
 Silver titles is overwritten on every rebuild and a file stream would take the rewritten files as new rows,
 so titles are refreshed fully: staging and final tables are pointed at new, empty locations and get fresh
 checkpoints. Earlier versions are left on disk for whoever owns the lake to remove.
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stratum.lake import Lake
-from stratum.operators.quality import Rules, drop_invalid
+from stratum.operators.quality import Rules, drop_invalid, observe_rules
+from stratum.sinks.tables import table_append
 from stratum.operators.transform import add_constant
 from stratum.operators.views import stream_view
 from stratum.sources.tables import named_stream_source, table_stream_source
@@ -67,6 +70,45 @@ def publish(
     )
 
 
+def rule_metrics_path(lake: Lake) -> str:
+    """Audit table of per-rule counts, one row per gold table, rule and run."""
+    return lake.layer("audit/rule_metrics")
+
+
+def _validated(sdf: DataFrame, rules: Rules, table: str) -> DataFrame:
+    """``sdf`` through ``rules``, counting checked and failed rows per rule as it goes."""
+    return drop_invalid(observe_rules(sdf, rules, f"rules_{table}"), rules)
+
+
+def record_rule_metrics(
+    spark: SparkSession, lake: Lake, table: str, rules: Rules, query: StreamingQuery
+) -> None:
+    """Append the per-rule counts a finished catch-up run observed to the audit table.
+
+    Counts are summed over the run's micro-batches as the query reports them (the query keeps the last
+    ``spark.sql.streaming.numRecentProgressUpdates`` of them; a run needing more batches should raise it).
+    A run with nothing new records zero rows checked.
+    """
+    names = list(rules)
+    if not names:
+        return
+    checked, failed = 0, [0] * len(names)
+    for progress in query.recentProgress:
+        metrics = (progress.observedMetrics or {}).get(f"rules_{table}")
+        if metrics is None:
+            continue
+        checked += metrics["rows_checked"] or 0
+        failed = [f + (metrics[f"failed_{i}"] or 0) for i, f in enumerate(failed)]
+    run_id = str(query.runId)
+    rows = [(run_id, table, n, checked, f) for n, f in zip(names, failed)]
+    table_append(
+        spark.createDataFrame(
+            rows, "run_id string, target string, rule_name string, rows_checked bigint, rows_failed bigint"
+        ).withColumn("recorded_at", F.current_timestamp()),
+        rule_metrics_path(lake),
+    )
+
+
 def gold_lookups(
     spark: SparkSession,
     lake: Lake,
@@ -82,16 +124,18 @@ def gold_lookups(
     the next run. ``max_files_per_trigger`` splits a large backlog into bounded micro-batches. Returns
     gold table name -> qualified catalog name.
     """
-    queries = [
-        publish(
+    queries = {
+        target: publish(
             spark, lake, target,
-            drop_invalid(table_stream_source(spark, path, max_files_per_trigger=max_files_per_trigger), rules),
+            _validated(table_stream_source(spark, path, max_files_per_trigger=max_files_per_trigger), rules, target),
             trigger=trigger,
         )
         for target, path in silver_paths.items()
-    ]
+    }
     if (trigger or CATCH_UP) == CATCH_UP:
-        await_all(queries, timeout_s)
+        await_all(list(queries.values()), timeout_s)
+        for target, query in queries.items():
+            record_rule_metrics(spark, lake, target, rules, query)
     return {t: lake.table(t) for t in silver_paths}
 
 
@@ -128,8 +172,9 @@ def gold_titles(
     """
     gold_titles_staging(spark, lake, silver_path, full_refresh, timeout_s)
     view = flagged_titles_view(spark, lake)
-    final = drop_invalid(named_stream_source(spark, view), rules)
-    await_all([publish(spark, lake, FINAL, final, full_refresh)], timeout_s)
+    query = publish(spark, lake, FINAL, _validated(named_stream_source(spark, view), rules, FINAL), full_refresh)
+    await_all([query], timeout_s)
+    record_rule_metrics(spark, lake, FINAL, rules, query)
     return lake.table(FINAL)
 
 

@@ -39,10 +39,16 @@ def _fetch(base_uri: str, staging: str, name_col: str, timeout: float):
                 # a unique temporary name per attempt: a retried or speculative task never leaves a
                 # partial file under the final name
                 partial = f"{root}/.{name}.{_uuid.uuid4().hex}.partial"
-                with urllib.request.urlopen(url, timeout=timeout) as response:
-                    with filesystem.open_output_stream(partial) as out:
-                        shutil.copyfileobj(response, out, 1 << 20)
-                filesystem.move(partial, target)
+                try:
+                    with urllib.request.urlopen(url, timeout=timeout) as response:
+                        with filesystem.open_output_stream(partial) as out:
+                            shutil.copyfileobj(response, out, 1 << 20)
+                    filesystem.move(partial, target)
+                except BaseException:
+                    # this attempt's own temporary file; the retry starts a new one
+                    if filesystem.get_file_info(partial).type != fs.FileType.NotFound:
+                        filesystem.delete_file(partial)
+                    raise
                 size = filesystem.get_file_info(target).size
                 rows.append((name, f"{staging.rstrip('/')}/{name}", size))
             yield pd.DataFrame(rows, columns=["file_name", "staged", "bytes"])

@@ -8,6 +8,7 @@ from stratum.streaming.ingest import (
     ingest_continuous,
     landed_rows,
     quarantined_rows,
+    rejected_files,
     start_ingest,
 )
 from stratum.streaming.sinks import (
@@ -31,6 +32,7 @@ __all__ = [
     "ingest_continuous",
     "landed_rows",
     "quarantined_rows",
+    "rejected_files",
     "start_ingest",
     "stream_path_sink",
     "stream_table_sink",

@@ -138,6 +138,11 @@ def quarantined_rows(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     return _landed(spark, paths, REJECTED).drop(LANDING_STATUS)
 
 
+def rejected_files(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """One row per set-aside file: file id, name and the header it was delivered under."""
+    return quarantined_rows(spark, paths).select("file_id", "file_name", "header").distinct()
+
+
 def ingest_catch_up(
     spark: SparkSession,
     paths: IngestPaths,

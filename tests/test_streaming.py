@@ -13,7 +13,16 @@ from stratum.lake import Lake
 from stratum.plans import gold as gold_plan
 from stratum.plans.silver import refresh_silver_titles
 from stratum.sinks import csv_sink, table_append
-from stratum.streaming import IngestPaths, bronze_rows, ingest_catch_up, ingest_continuous, quarantined_rows
+from stratum.streaming import (
+    IngestPaths,
+    bronze_rows,
+    ingest_catch_up,
+    ingest_continuous,
+    quarantined_rows,
+    rejected_files,
+    start_ingest,
+)
+from stratum.streaming.sinks import await_all
 
 TITLES = "show_id string, type string, title string, duration_minutes string, duration_seasons string"
 LOG = "file_id bigint, dataset string, file_name string, landed_at timestamp, header string"
@@ -115,6 +124,7 @@ def test_ingest_stores_schema_and_sets_drifted_files_aside(spark):
     quarantined = quarantined_rows(spark, paths)
     assert _bag(quarantined.select(*HEADER.split(","), "file_id")) == Counter([f2[0] + (2,)])
     assert quarantined.first()["header"] == ",".join(reordered)
+    assert [tuple(r) for r in rejected_files(spark, paths).collect()] == [(2, "t2.csv", ",".join(reordered))]
     assert bronze_rows(spark, paths).columns == HEADER.split(",") + ["file_id"]
 
 
@@ -134,3 +144,45 @@ def test_continuous_ingest_restarts_without_repeating_files(spark):
         finally:
             query.stop()
     assert sorted(r.show_id for r in bronze_rows(spark, paths).collect()) == ["1", "2"]
+
+
+def test_gold_runs_record_rule_counts(spark):
+    from stratum.operators import rule_metrics
+
+    lake = _lake(spark, "metrics")
+    silver = lake.silver("catalog directors")
+    rows = [("1", "A", 1), (None, "B", 1), ("", None, 1), (None, None, 2)]
+    df = spark.createDataFrame(rows, "show_id string, director string, file_id bigint")
+    rules = {"rule1": "show_id IS NOT NULL", "rule2": "director IS NOT NULL"}
+    table_append(df, silver)
+    gold_plan.gold_lookups(spark, lake, {"gold_directors": silver}, rules)
+    gold_plan.gold_lookups(spark, lake, {"gold_directors": silver}, rules)
+    recorded = spark.read.parquet(gold_plan.rule_metrics_path(lake))
+    runs = recorded.select("run_id").distinct().count()
+    assert runs == 2
+    first = recorded.groupBy("rule_name").agg(F.max("rows_checked").alias("c"), F.max("rows_failed").alias("f"))
+    batch = rule_metrics(df, rules, "gold_directors").select("rule_name", "rows_checked", "rows_failed")
+    assert _bag(first) == _bag(batch)
+    # the second run found nothing new
+    assert recorded.where("rows_checked = 0").count() == 2
+
+
+def test_ingest_result_does_not_depend_on_batching(spark):
+    log_rows, files = [], []
+    for i in range(5):
+        name = f"f{i}.csv"
+        header = HEADER if i != 3 else "show_id,title,type,duration_minutes,duration_seasons"
+        log_rows.append((i, "titles", name, datetime(2024, 1, 1 + i), header))
+        # made-up rows, one repeated inside its file
+        files.append((name, header, [(str(i), "Movie", f"T{i}", str(i), None), (str(i), "Movie", f"T{i}", str(i), None)]))
+    log = spark.createDataFrame(log_rows, LOG)
+    results = []
+    for per_batch in (None, 1):
+        root = tempfile.mkdtemp(prefix="stratum-ingest-")
+        paths = IngestPaths(f"{root}/raw", f"{root}/landed", f"{root}/_state/ingest")
+        for name, header, rows in files:
+            _deliver(spark, rows, header.split(","), paths.raw, name)
+        await_all([start_ingest(spark, paths, log, "titles", max_files_per_trigger=per_batch)])
+        results.append((_bag(bronze_rows(spark, paths)), _bag(quarantined_rows(spark, paths))))
+    assert results[0] == results[1]
+    assert sum(results[0][0].values()) == 8 and sum(results[0][1].values()) == 2
