@@ -83,3 +83,18 @@ def test_rank_broadcast_decision(spark):
     small = dense_rank_global(df, "k", "r")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in small and "LeftOuter" in small
     assert _bag(dense_rank_global(df, "k", "r", broadcast_limit=10)) == _bag(_plain(df, "k", True))
+
+
+def test_silver_plan_sends_no_rows_through_one_task(spark):
+    from stratum.plans.silver import build_silver_titles
+    from tests.support import data_dir
+
+    silver = build_silver_titles(spark.read.parquet(f"{data_dir('sf0.01')}/titles.parquet"))
+    silver.write.format("noop").mode("overwrite").save()
+    lines = silver._jdf.queryExecution().executedPlan().toString().splitlines()
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert singles, "expected the small boundary and offset steps"
+    # every single-partition exchange gathers partial aggregates (boundaries, bucket sizes), never rows
+    for i in singles:
+        assert "Aggregate" in lines[i + 1], lines[i : i + 3]
+    assert not any("PythonUDF" in line or "BatchEvalPython" in line for line in lines)
