@@ -80,27 +80,33 @@ def _validated(sdf: DataFrame, rules: Rules, table: str) -> DataFrame:
     return drop_invalid(observe_rules(sdf, rules, f"rules_{table}"), rules)
 
 
+def _observed_counts(query: StreamingQuery, table: str, n_rules: int) -> tuple[int, list[int]]:
+    checked, failed = 0, [0] * n_rules
+    for progress in query.recentProgress:
+        metrics = (progress.observedMetrics or {}).get(f"rules_{table}")
+        if metrics is None:
+            continue
+        checked += metrics["rows_checked"] or 0
+        failed = [f + (metrics[f"failed_{i}"] or 0) for i, f in enumerate(failed)]
+    return checked, failed
+
+
 def record_rule_metrics(
-    spark: SparkSession, lake: Lake, table: str, rules: Rules, query: StreamingQuery
+    spark: SparkSession, lake: Lake, rules: Rules, queries: Mapping[str, StreamingQuery]
 ) -> None:
-    """Append the per-rule counts a finished catch-up run observed to the audit table.
+    """Append the per-rule counts that finished catch-up runs observed (gold table -> query) to the audit.
 
-    Counts are summed over the run's micro-batches as the query reports them (the query keeps the last
+    Counts are summed over each run's micro-batches as the query reports them (a query keeps the last
     ``spark.sql.streaming.numRecentProgressUpdates`` of them; a run needing more batches should raise it).
-    A run with nothing new records zero rows checked.
+    A run with nothing new records zero rows checked. All tables of one step go in one append.
     """
     names = list(rules)
-    if not names:
+    rows = []
+    for table, query in queries.items():
+        checked, failed = _observed_counts(query, table, len(names))
+        rows += [(str(query.runId), table, n, checked, f) for n, f in zip(names, failed)]
+    if not rows:
         return
-    checked, failed = 0, [0] * len(names)
-    for progress in query.recentProgress:
-        metrics = (progress.observedMetrics or {}).get(f"rules_{table}")
-        if metrics is None:
-            continue
-        checked += metrics["rows_checked"] or 0
-        failed = [f + (metrics[f"failed_{i}"] or 0) for i, f in enumerate(failed)]
-    run_id = str(query.runId)
-    rows = [(run_id, table, n, checked, f) for n, f in zip(names, failed)]
     table_append(
         spark.createDataFrame(
             rows, "run_id string, target string, rule_name string, rows_checked bigint, rows_failed bigint"
@@ -134,8 +140,7 @@ def gold_lookups(
     }
     if (trigger or CATCH_UP) == CATCH_UP:
         await_all(list(queries.values()), timeout_s)
-        for target, query in queries.items():
-            record_rule_metrics(spark, lake, target, rules, query)
+        record_rule_metrics(spark, lake, rules, queries)
     return {t: lake.table(t) for t in silver_paths}
 
 
@@ -174,7 +179,7 @@ def gold_titles(
     view = flagged_titles_view(spark, lake)
     query = publish(spark, lake, FINAL, _validated(named_stream_source(spark, view), rules, FINAL), full_refresh)
     await_all([query], timeout_s)
-    record_rule_metrics(spark, lake, FINAL, rules, query)
+    record_rule_metrics(spark, lake, rules, {FINAL: query})
     return lake.table(FINAL)
 
 
