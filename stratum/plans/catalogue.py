@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -282,11 +283,24 @@ def gold_lookup_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _titles_for_rules(spark: SparkSession, source_dir: str, rules: dict[str, str]) -> DataFrame:
+    """Flagged silver rows, without the rank when no rule needs it (the rank never changes which rows
+    there are). Resolving the rules against the rank-free rows decides: analysis fails on a missing column.
+    """
+    cheap = add_constant(typed_titles(_titles(spark, source_dir)), "newflag", 1)
+    try:
+        cheap.select(*[F.expr(p) for p in rules.values()]).schema
+    except AnalysisException:
+        return _flagged(spark, source_dir)
+    return cheap
+
+
 def gold_rule_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows checked and rows failed per gold table and rule, for one full run."""
     titles_rules = _rules(spark, source_dir, "titles")
     lookup_rules = _rules(spark, source_dir, "lookups")
-    parts = [rule_metrics(_flagged(spark, source_dir), titles_rules, "gold_titles")] + [
+    titles = _titles_for_rules(spark, source_dir, titles_rules)
+    parts = [rule_metrics(titles, titles_rules, "gold_titles")] + [
         rule_metrics(_lookup(spark, source_dir, ds), lookup_rules, f"gold_{ds}") for ds in LOOKUPS
     ]
     return reduce(DataFrame.unionByName, parts)
