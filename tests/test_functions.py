@@ -49,3 +49,40 @@ def test_category_code_is_exact(spark):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r[0] for r in df.select(category_code("t", {"Movie": 1, "TV Show": 2}, 0)).collect()]
     assert got == [1, 2, 0, 0, 0, 0, 0, 0]
+
+
+def _lenient_int_by_hand(text):
+    """The cast rule spelled out in plain Python: blanks, sign, digits, optional fraction, blanks."""
+    if text is None:
+        return None
+    body = text.strip(" \t\n\r\f\v")
+    sign = ""
+    if body[:1] in ("+", "-"):
+        sign, body = body[0], body[1:]
+    whole, dot, fraction = body.partition(".")
+    digits = set("0123456789")
+    if not whole and not fraction:
+        return None
+    if any(ch not in digits for ch in whole + fraction):
+        return None
+    if not whole:
+        return 0 if dot and fraction else None
+    value = int(sign + whole)
+    return value if -(2**31) <= value < 2**31 else None
+
+
+def test_lenient_int_matches_the_rule_on_generated_text(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789") * 3 + list("+-. \tex,") + ["min", "9999999999"])
+    texts = st.lists(st.lists(alphabet, max_size=8).map("".join), min_size=200, max_size=400)
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+        got = {r.i: r.c for r in df.select("i", lenient_int("v").alias("c")).collect()}
+        assert [got[i] for i in range(len(values))] == [_lenient_int_by_hand(v) for v in values]
+
+    check()
