@@ -102,5 +102,11 @@ def stored_schema(spark: SparkSession, state_dir: str, derive: Callable[[], Stru
     if lines:
         return StructType.fromJson(json.loads(lines[0]["value"]))
     schema = derive()
-    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(location)
+    try:
+        spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode(
+            "errorifexists"
+        ).text(location)
+    except AnalysisException as exc:
+        # a folder without a readable schema: an earlier first run stopped half way. It is left as it is.
+        raise RuntimeError(f"{location} exists but holds no stored schema; inspect it before restarting") from exc
     return schema
