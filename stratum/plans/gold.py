@@ -158,9 +158,13 @@ def gold_titles_staging(
     return lake.table(STAGING)
 
 
-def flagged_titles_view(spark: SparkSession, lake: Lake, view: str = FLAGGED_VIEW) -> str:
-    """Streaming view over staging that adds ``newflag`` = 1; it stores nothing."""
-    return stream_view(add_constant(named_stream_source(spark, lake.table(STAGING)), "newflag", 1), view)
+def flagged_titles_view(spark: SparkSession, lake: Lake, view: str | None = None) -> str:
+    """Streaming view over staging that adds ``newflag`` = 1; it stores nothing.
+
+    Named ``gold_titles_flagged_<namespace>`` unless given, so lakes sharing a session keep apart.
+    """
+    name = view or f"{FLAGGED_VIEW}_{lake.namespace}"
+    return stream_view(add_constant(named_stream_source(spark, lake.table(STAGING)), "newflag", 1), name)
 
 
 def gold_titles(
