@@ -64,3 +64,16 @@ def test_gold_keeps_silver_ranks_and_drops_only_null_ids(spark):
 def test_counts_by_type(spark):
     got = {r["type"]: r["total_count"] for r in count_by(_silver(spark), "type").collect()}
     assert got == {"Movie": 4, "TV Show": 1, "movie": 1, "Short": 1, None: 1}
+
+
+def test_stored_silver_schema_from_the_catalogue(spark):
+    from stratum.plans import catalogue
+    from tests.support import data_dir
+
+    got = [tuple(r) for r in catalogue.silver_titles_schema(spark, data_dir("sf0.001")).orderBy("position").collect()]
+    assert got == [
+        (1, "show_id", "string"), (2, "type", "string"), (3, "title", "string"), (4, "date_added", "string"),
+        (5, "release_year", "string"), (6, "rating", "string"), (7, "duration_minutes", "int"),
+        (8, "duration_seasons", "int"), (9, "description", "string"), (10, "file_id", "bigint"),
+        (11, "Shorttitle", "string"), (12, "type_flag", "int"), (13, "duration_ranking", "int"),
+    ]
