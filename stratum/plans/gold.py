@@ -27,7 +27,7 @@ from stratum.sinks.tables import table_append
 from stratum.operators.transform import add_constant
 from stratum.operators.views import stream_view
 from stratum.sources.tables import named_stream_source, table_stream_source
-from stratum.streaming.sinks import CATCH_UP, await_all, ensure_table, replace_table_location, schema_ddl
+from stratum.streaming.sinks import CATCH_UP, await_all, replace_table_location, schema_ddl
 
 STAGING = "gold_titles_staging"
 FLAGGED_VIEW = "gold_titles_flagged"
@@ -60,8 +60,7 @@ def publish(
 ) -> StreamingQuery:
     """Stream ``sdf`` into the named gold table, one checkpoint per table."""
     lake.ensure_namespace(spark)
-    location, checkpoint = _target(spark, lake, table, sdf, full_refresh)
-    ensure_table(spark, lake.table(table), schema_ddl(sdf), location)
+    _, checkpoint = _target(spark, lake, table, sdf, full_refresh)
     return (
         sdf.writeStream.option("checkpointLocation", checkpoint)
         .outputMode("append")
