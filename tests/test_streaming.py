@@ -13,6 +13,7 @@ from stratum.lake import Lake
 from stratum.plans import gold as gold_plan
 from stratum.plans.silver import refresh_silver_titles
 from stratum.sinks import csv_sink, table_append
+from stratum.sources import table_scan
 from stratum.streaming import (
     IngestPaths,
     bronze_rows,
@@ -82,6 +83,10 @@ def test_flagged_view_shows_every_staging_row(spark):
     view = gold_plan.flagged_titles_view(spark, lake)
     got = gold_plan.read_view_once(spark, lake, view, "inspect/v1")
     assert got.count() == 2 and {r.newflag for r in got.collect()} == {1}
+    # staging grows incrementally; the view stores nothing, so a new read shows the new row too
+    table_append(table_scan(spark, silver).limit(1), silver)
+    gold_plan.gold_titles_staging(spark, lake, silver)
+    assert gold_plan.read_view_once(spark, lake, view, "inspect/v2").count() == 3
 
 
 def _deliver(spark, rows, columns, landing, name):
