@@ -173,12 +173,13 @@ def gold_titles(
     rules: Rules,
     full_refresh: bool = False,
     timeout_s: float = 3600.0,
+    max_files_per_trigger: int | None = None,
 ) -> str:
     """Staging, then flagged view, then the titles rules, then the final table. Returns its name.
 
     Pass ``full_refresh=True`` after every overwrite of silver titles.
     """
-    gold_titles_staging(spark, lake, silver_path, full_refresh, timeout_s)
+    gold_titles_staging(spark, lake, silver_path, full_refresh, timeout_s, max_files_per_trigger)
     view = flagged_titles_view(spark, lake)
     query = publish(spark, lake, FINAL, _validated(named_stream_source(spark, view), rules, FINAL), full_refresh)
     await_all([query], timeout_s)
