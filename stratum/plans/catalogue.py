@@ -38,6 +38,7 @@ from stratum.plans.silver import (
 from stratum.sinks.csv import csv_sink_quoted
 from stratum.sinks.tables import table_append, table_overwrite
 from stratum.sources.csv import csv_text_scan
+from stratum.sources.literal import rows_frame
 from stratum.sources.tables import source_table, table_scan
 
 # Lookup dataset -> (source table, value column). Silver folders are 'catalog <dataset>', gold tables
@@ -132,7 +133,7 @@ def silver_titles_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """(position, column_name, data_type) of the stored silver titles table."""
     silver = silver_titles_refresh(spark, source_dir)
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(silver.schema.fields)]
-    return spark.createDataFrame(rows, "position int, column_name string, data_type string")
+    return rows_frame(spark, rows, "position int, column_name string, data_type string")
 
 
 def silver_titles_rule_filter(spark: SparkSession, source_dir: str) -> DataFrame:

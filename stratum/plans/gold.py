@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stratum.lake import Lake
 from stratum.operators.quality import Rules, drop_invalid, observe_rules
 from stratum.sinks.tables import table_append
+from stratum.sources.literal import rows_frame
 from stratum.operators.transform import add_constant
 from stratum.operators.views import stream_view
 from stratum.sources.tables import named_stream_source, table_stream_source
@@ -107,8 +108,8 @@ def record_rule_metrics(
     if not rows:
         return
     table_append(
-        spark.createDataFrame(
-            rows, "run_id string, target string, rule_name string, rows_checked bigint, rows_failed bigint"
+        rows_frame(
+            spark, rows, "run_id string, target string, rule_name string, rows_checked bigint, rows_failed bigint"
         ).withColumn("recorded_at", F.current_timestamp()),
         rule_metrics_path(lake),
     )

@@ -8,6 +8,7 @@ from stratum.sources.csv import (
     stored_schema,
     text_schema,
 )
+from stratum.sources.literal import rows_frame
 from stratum.sources.remote import fetch_to_staging, remote_csv_source
 from stratum.sources.tables import (
     named_stream_source,
@@ -25,6 +26,7 @@ __all__ = [
     "header_columns",
     "named_stream_source",
     "remote_csv_source",
+    "rows_frame",
     "source_table",
     "stored_schema",
     "table_exists",

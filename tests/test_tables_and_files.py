@@ -88,3 +88,12 @@ def test_views_in_session_and_across_sessions(spark):
     assert a == b == Counter({("Movie", 2): 1, (None, 1): 1})
     with pytest.raises(Exception):
         spark.newSession().sql(q.format(local)).collect()
+
+
+def test_rows_frame_keeps_types_nulls_and_order(spark):
+    from stratum.sources import rows_frame
+
+    df = rows_frame(spark, [(1, "a", None), (2, None, 5_000_000_000)], "i int, s string, n bigint")
+    assert df.dtypes == [("i", "int"), ("s", "string"), ("n", "bigint")]
+    assert [tuple(r) for r in df.collect()] == [(1, "a", None), (2, None, 5_000_000_000)]
+    assert rows_frame(spark, [], "i int").count() == 0
