@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratum.lake import Lake
 from stratum.operators.quality import rules_from_table
+from stratum.plans.concurrent import run_all
 from stratum.plans.gold import gold_lookups, gold_titles
 from stratum.plans.lookups import gold_name_for, manifest_copy, pairs_of, promote_datasets
 from stratum.plans.silver import refresh_silver_titles
@@ -34,18 +35,27 @@ def raw_to_gold(
 ) -> str:
     """Land titles, copy and promote the lookups, rebuild silver titles, publish gold. Returns gold titles.
 
-    Titles land incrementally (stored schema, checkpoint); the silver rebuild overwrites, so gold titles are
-    always fully refreshed. Lookups are append-only: a second run appends them to silver again.
+    Two independent branches run at the same time: titles (land, rebuild silver, refresh gold titles) and
+    lookups (check a titles file has landed, copy, promote, stream to gold). Titles land incrementally
+    (stored schema, checkpoint); the silver rebuild overwrites, so gold titles are always fully refreshed.
+    Lookups are append-only: a second run appends them to silver again.
     """
     paths = titles_ingest_paths(lake, landing_folder)
-    ingest_catch_up(spark, paths, landing_log, "titles")
-    manifest_copy(spark, copy_manifest, base_uri, lake, landing_folder=paths.raw)
-    pairs = pairs_of(promotion_pairs)
-    silver_lookups = promote_datasets(spark, pairs, lake)
     silver_titles = lake.silver("titles")
-    refresh_silver_titles(spark, bronze_rows(spark, paths), silver_titles)
-    gold_lookups(
-        spark, lake, {gold_name_for(t): p for t, p in silver_lookups.items()},
-        rules_from_table(quality_rules, "lookups"),
-    )
-    return gold_titles(spark, lake, silver_titles, rules_from_table(quality_rules, "titles"), full_refresh=True)
+    titles_rules = rules_from_table(quality_rules, "titles")
+    lookup_rules = rules_from_table(quality_rules, "lookups")
+    pairs = pairs_of(promotion_pairs)
+    lake.ensure_namespace(spark)
+
+    def titles() -> str:
+        ingest_catch_up(spark, paths, landing_log, "titles")
+        refresh_silver_titles(spark, bronze_rows(spark, paths), silver_titles)
+        return gold_titles(spark, lake, silver_titles, titles_rules, full_refresh=True)
+
+    def lookups() -> None:
+        manifest_copy(spark, copy_manifest, base_uri, lake, landing_folder=paths.raw)
+        silver_lookups = promote_datasets(spark, pairs, lake)
+        gold_lookups(spark, lake, {gold_name_for(t): p for t, p in silver_lookups.items()}, lookup_rules)
+
+    gold, _ = run_all([titles, lookups])
+    return gold
