@@ -191,3 +191,16 @@ def test_ingest_result_does_not_depend_on_batching(spark):
         results.append((_bag(bronze_rows(spark, paths)), _bag(quarantined_rows(spark, paths))))
     assert results[0] == results[1]
     assert sum(results[0][0].values()) == 8 and sum(results[0][1].values()) == 2
+
+
+def test_gold_lookup_resumes_from_a_new_session(spark):
+    lake = _lake(spark, "resume")
+    silver = lake.silver("catalog countries")
+    schema = "show_id string, country string, file_id bigint"
+    rules = {"rule1": "show_id IS NOT NULL"}
+    table_append(spark.createDataFrame([("1", "X", 1), (None, "Y", 1)], schema), silver)
+    gold_plan.gold_lookups(spark, lake, {"gold_countries": silver}, rules)
+    other = spark.newSession()
+    table_append(other.createDataFrame([("2", "Z,", 2)], schema), silver)
+    names = gold_plan.gold_lookups(other, lake, {"gold_countries": silver}, rules)
+    assert _bag(other.read.table(names["gold_countries"])) == Counter({("1", "X", 1): 1, ("2", "Z,", 2): 1})
