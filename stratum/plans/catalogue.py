@@ -307,6 +307,27 @@ def gold_rule_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def gold_rule_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-rule counts that one full run of every gold table recorded as its rows passed.
+
+    Gold titles run from a freshly written silver, the four lookups from silver tables holding the given
+    lookups; each run appends (target, rule, rows checked, rows failed) to the lake's audit table.
+    """
+    lake = Lake.for_run(spark, "gold_rule_audit")
+    silver = lake.silver("titles")
+    refresh_silver_titles(spark, _titles(spark, source_dir), silver, view=None, shared=None)
+    gold_plan.gold_titles(spark, lake, silver, _rules(spark, source_dir, "titles"), full_refresh=True)
+    lookups = {}
+    for dataset in LOOKUPS:
+        path = lake.silver(f"catalog {dataset}")
+        table_append(_lookup(spark, source_dir, dataset), path)
+        lookups[f"gold_{dataset}"] = path
+    gold_plan.gold_lookups(spark, lake, lookups, _rules(spark, source_dir, "lookups"))
+    return spark.read.parquet(gold_plan.rule_metrics_path(lake)).select(
+        "target", "rule_name", "rows_checked", "rows_failed"
+    )
+
+
 # ---------------------------------------------------------------- analyses of gold
 
 def country_title_counts(spark: SparkSession, source_dir: str) -> DataFrame:
