@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
-from stratum.llm.tables import stored
+from stratum.llm.tables import left_join_few, stored
 
 FIRST_DIGIT_BYTES = 56
 DIGIT_GROWTH = 16
@@ -40,8 +40,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             "radix-groups",
         )
         level = stored(
-            rows.drop("group_size", "keep_id")
-            .join(groups, ["bucket", "digit"], "left")
+            left_join_few(rows.drop("group_size", "keep_id"), groups, ["bucket", "digit"])
             .select(
                 "doc_id",
                 "text_sha256",

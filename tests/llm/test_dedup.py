@@ -13,6 +13,7 @@ from stratum.llm.exact_dedup import exact_duplicates
 from stratum.llm.lines import drop_recurring_lines
 from stratum.llm.near_dedup import drop_near_duplicates, fingerprint_links, list_roots, near_duplicates, simhash
 from stratum.llm.repeats import remove_repeats
+from stratum.llm.tables import left_join_few, stored
 
 SCHEMA = "doc_id bigint, text string, lang string, fingerprint string, row int, bucket int"
 
@@ -138,3 +139,12 @@ def test_empty_table_and_null_ids(spark, run):
     assert run(rows(spark, [])).count() == 0
     nulls = spark.createDataFrame([(None, None, None, None, None, None), (None, "a b c d e f", "x", None, 1, 1)], SCHEMA)
     assert run(nulls).count() >= 1
+
+
+def test_left_join_few_equals_left_join(spark):
+    big = spark.createDataFrame([(i % 50 if i % 7 else None, i, "x") for i in range(300)], "k int, v int, w string")
+    few = stored(spark.createDataFrame([(3, "a"), (3, "b"), (None, "n"), (999, "c")], "k int, tag string"), "few")
+    got = left_join_few(big, few, ["k"])
+    assert got.columns == ["k", "v", "w", "tag"]
+    want = [(r.k, r.v, t) for r in big.collect() for t in {3: ["a", "b"], None: ["n"]}.get(r.k, [None])]
+    assert Counter((r.k, r.v, r.tag) for r in got.collect()) == Counter(want)
