@@ -10,7 +10,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from stratum.llm.tables import stored
+from stratum.llm.tables import left_join_few, stored
 
 DEPTH = 3  #: leading tokens on the way to a leaf
 PARTS = 4  #: the tokens behind them are compared in so many runs
@@ -104,4 +104,4 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 5
     )
     kept = F.expr("array_join(filter(split(text, '\\n', -1), (x, i) -> not array_contains(_lines, i)), '\\n')")
     fits = F.col("_chars") <= max_share * (F.char_length("text") + 1)
-    return rows.join(dropped, "_row", "left").withColumn("text", F.when(fits, kept).otherwise(F.col("text"))).select(docs.columns)
+    return left_join_few(rows, dropped, ["_row"]).withColumn("text", F.when(fits, kept).otherwise(F.col("text"))).select(docs.columns)

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from stratum.llm.components import connected_components
-from stratum.llm.tables import stored
+from stratum.llm.tables import left_join_few, stored
 
 HASH_SEED = 42
 FINGERPRINT_BYTES = 8
@@ -119,7 +119,16 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int, max_bits: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` with one row left of every near-duplicate group: the one with its smallest id."""
-    groups = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    stay = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_stays"))
-    return docs.join(stay, docs[id_col].eqNullSafe(stay["_stays"]), "left_semi").dropDuplicates([id_col])
+    """The rows of ``docs`` with one row left of every near-duplicate group: the one with its smallest id.
+
+    Of rows that repeat an id one is left.
+    """
+    stays = F.expr("doc_id <=> component_id")
+    marks = stored(
+        near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
+        .groupBy(F.col("doc_id").alias(id_col)).agg(F.bool_or(stays).alias("_stays"), F.count("*").alias("_rows"))
+        .where("not _stays or _rows > 1"),
+        "near-duplicates",
+    )
+    marked = left_join_few(docs, marks, [id_col])
+    return marked.where("_stays is null").union(marked.where("_stays").dropDuplicates([id_col])).select(docs.columns)

@@ -10,7 +10,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from stratum.llm.tables import stored
+from stratum.llm.tables import left_join_few, stored
 
 BUFFER_BYTES = 1 << 20
 POSITION_BITS = np.uint64((1 << 22) - 1)
@@ -217,7 +217,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         segments.groupBy("row").agg(F.collect_list(F.struct("first", "last", "copies", "hot", chunk.alias("chunk"))).alias("wanted")), "wanted-segments"
     )
     cut = (
-        texts.dropDuplicates(["row"]).join(wanted, "row").select("row", "text", F.explode("wanted").alias("w"))
+        left_join_few(texts, wanted, ["row"]).select("row", "text", F.explode("wanted").alias("w"))
         .select("row", "w.*", F.expr(f"substring(text, w.first + 1, w.last - w.first + {length})").alias("octets"))
         .drop("last")
     )
@@ -238,7 +238,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         return pd.DataFrame(rows, columns=["kept", "n_spans"])
 
     return (
-        texts.join(removed, "row", "left")
+        left_join_few(texts, removed, ["row"])
         .withColumn("cut", cutting(F.expr("if(starts is null, null, text)"), "starts.first", "starts.last"))
         .select("doc_id", F.coalesce("cut.kept", "text").alias("kept"), F.octet_length("text").alias("n_bytes"), "cut.n_spans")
     )
