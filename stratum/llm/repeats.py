@@ -14,8 +14,7 @@ from stratum.llm.tables import left_join_few, stored
 
 BUFFER_BYTES = 1 << 20
 POSITION_BITS = np.uint64((1 << 22) - 1)
-CHUNK_BYTES = 1 << 20
-HOT_SEGMENTS = 1000  #: an anchor with more different segments is dealt over several chunks
+CHUNK_BYTES = 1 << 20  #: an anchor whose different segments hold more is dealt over several chunks
 STEP_BYTES = 8
 
 
@@ -206,8 +205,10 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     )
     copied = found.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"]).select("row", "first", "last")
     mixed = stored(
-        contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.min("copies").alias("fewest"))
-        .where("contents > 1 and fewest = 1").select("anchor", (F.col("contents") > HOT_SEGMENTS).alias("hot")),
+        contents.groupBy("anchor").agg(
+            F.count("*").alias("contents"), F.min("copies").alias("fewest"), F.sum(F.expr(f"one.last - one.first + {length}")).alias("size")
+        )
+        .where("contents > 1 and fewest = 1").select("anchor", (F.col("size") > CHUNK_BYTES).alias("hot")),
         "mixed-anchors",
     )
     segments = stored(contents.join(mixed, "anchor").select("anchor", "content", "copies", "hot", "one.*"), "segments")

@@ -105,10 +105,9 @@ def brute_repeats(texts, length):
     return out
 
 
-@pytest.mark.parametrize("length,hot", [(200, 1000), (50, 1000), (50, 2), (21, 0)])
-def test_repeated_strings_match_counts_of_all_strings(spark, texts, length, hot, monkeypatch):
-    monkeypatch.setattr("stratum.llm.repeats.HOT_SEGMENTS", hot)
-    monkeypatch.setattr("stratum.llm.repeats.CHUNK_BYTES", 4000)
+@pytest.mark.parametrize("length,chunk", [(200, 1 << 20), (50, 4000), (50, 400), (21, 30)])
+def test_repeated_strings_match_counts_of_all_strings(spark, texts, length, chunk, monkeypatch):
+    monkeypatch.setattr("stratum.llm.repeats.CHUNK_BYTES", chunk)
     rng = random.Random(5)
     shared = [words(rng, 40), words(rng, 12)]
     mixed = [words(rng, rng.randint(0, 9)) + rng.choice(shared) + words(rng, rng.randint(0, 9)) for _ in range(60)]
