@@ -49,7 +49,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 5
     characters is a copy of others as a whole: it stays as it is, for document deduplication to judge.
 
     All rows and columns stay; only ``text`` changes. Lines under ``min_tokens`` tokens, null and empty texts
-    stay as they are. Repeated rows and ids count as documents of their own.
+    stay as they are. Rows equal in id and text count as one document, other rows that share an id as several.
     """
     part_names = [f"p{i}" for i in range(PARTS)]
     columns = ["line", "chars", "leaf", *part_names, "fresh"]
@@ -64,15 +64,15 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 5
                     out[c] = out[c].to_numpy(np.uint64).view(np.int64)
                 yield out
 
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     slim = rows.where("text is not null").select("_row", F.col("doc_id").cast("string").alias("doc_id"), "text")
     schema = "row bigint, doc_id string, line int, chars int, leaf bigint, " + ", ".join(f"{p} bigint" for p in part_names) + ", fresh int"
     lines = stored(slim.mapInPandas(keys, schema), "line-keys")
     leaves = stored(
-        lines.where(F.col("fresh").bitwiseAND(1 << PARTS) != 0).groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"),
+        lines.where(F.col("fresh").bitwiseAND(1 << PARTS) != 0).groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf", F.lit(True).alias("recurs")),
         "line-leaves",
     )
-    runs = lines.join(leaves, "leaf").select(
+    runs = left_join_few(lines, leaves, ["leaf"]).where("recurs").select(
         "row", "doc_id", "line", "chars", "leaf", "fresh", F.posexplode(F.array(*part_names)).alias("place", "run")
     ).where("run <> 0")
     runs = stored(runs, "line-runs")
@@ -86,7 +86,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 5
         .groupBy("row", "line")
         .agg(
             F.first("doc_id").alias("doc_id"), F.first("chars").alias("chars"), F.sum("constant").alias("constants"), F.count("*").alias("runs"),
-            F.xxhash64(F.first("leaf"), F.sort_array(F.collect_list(F.expr("if(constant = 1, struct(place, run), null)")))).alias("template"),
+            F.xxhash64(F.first("leaf"), F.sort_array(F.collect_set(F.expr("if(constant = 1, struct(place, run), null)")))).alias("template"),
         )
         .where("constants * 4 >= runs * 3"),
         "line-templates",
