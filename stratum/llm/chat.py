@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
@@ -84,27 +85,31 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
         "replies",
     )
     leaves = jump.select(*key).join(jump.select("conv_id", F.col("up").alias("message_id")), key, "left_anti")
-    jumps, open_before = [], None
-    while (still_open := jump.where("up is not null").count()) and still_open != open_before:
+    done, jumps, open_before = [], [], None
+    while True:
+        done.append(jump.where("up is null"))
+        jump = jump.where("up is not null")
+        still_open = jump.count()
+        if still_open in (0, open_before):
+            break
         jumps.append(jump)
         open_before = still_open
-        above = jump.select(
+        above = reduce(DataFrame.union, [*done, jump]).select(
             "conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("depth").alias("further")
         )
         jump = stored(
-            jump.join(above, ["conv_id", "up"], "left").select(
-                *key, F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-                (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
+            jump.join(above, ["conv_id", "up"]).select(
+                *key, F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"), (F.col("depth") + F.col("further")).alias("depth")
             ),
             "replies",
         )
     rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc(F.col("score") / F.col("depth")), F.desc("depth"), "message_id"))
     path = (
-        jump.where("up is null").join(leaves, key).withColumn("branch", rank).where(F.col("branch") <= branches)
+        reduce(DataFrame.union, done).join(leaves, key).withColumn("branch", rank).where(F.col("branch") <= branches)
         .select("conv_id", F.col("message_id").alias("leaf_id"), "branch", "message_id", F.lit(0).alias("hop"))
     )
     for k, hop in enumerate(jumps):
-        further = path.join(hop.where("up is not null").select(*key, "up"), key).select(
+        further = path.join(hop.select(*key, "up"), key).select(
             "conv_id", "leaf_id", "branch", F.col("up").alias("message_id"), (F.col("hop") + 2**k).alias("hop")
         )
         path = stored(path.union(further), "paths")

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from stratum.llm.labelled import labelled_sample
-from stratum.llm.tables import stored
+from stratum.llm.tables import left_join_few, stored
 
 BUCKETS = 1 << 16
 STEPS = 100
@@ -118,39 +118,32 @@ def mixing_rates(
     up or down by a draw from the hash of id and text, so it is right on average and the same in every run.
     Null and empty texts have no tokens; they take the rate of their posteriors. Repeated rows are rated alike.
     """
-    members, rate = _rated(docs, labels, domain, weights, max_rate, max_rows)
-    p = [F.element_at("posteriors", k + 1) for k in range(len(weights))]
-    return members.withColumn("rate", rate(p)).select(
-        "doc_id", "tokens", F.map_from_arrays(F.array(*map(F.lit, weights)), "posteriors").alias("posteriors"),
-        "rate", _copies(F.col("rate"), F.col("draw")).alias("copies"),
-    )
+    rated = _rated(docs, labels, domain, weights, max_rate, max_rows)
+    names = F.array(*map(F.lit, weights))
+    return rated.select("doc_id", "tokens", F.map_from_arrays(names, "posteriors").alias("posteriors"), "rate", "copies")
 
 
 def mix(
     docs: DataFrame, labels: DataFrame, domain: str, weights: dict[str, float], max_rate: float = 1.0, max_rows: int = 4000
 ) -> DataFrame:
     """The rows of ``docs``, each as often as ``mixing_rates`` says; at ``max_rate`` 1 none is repeated."""
-    members, rate = _rated(docs, labels, domain, weights, max_rate, max_rows, keep=docs.columns)
-    p = [F.element_at("_member.posteriors", k + 1) for k in range(len(weights))]
-    times = F.sequence(F.lit(1), _copies(rate(p), _draw()).cast("int"))
-    return members.where(_copies(rate(p), _draw()) > 0).select(*docs.columns, F.explode(times).alias("_copy")).drop("_copy")
+    rated = _rated(docs, labels, domain, weights, max_rate, max_rows)
+    changed = stored(rated.where("copies <> 1").select("_row", F.col("copies").alias("_copies")).distinct(), "mixing-changes")
+    rows = left_join_few(docs.withColumn("_row", _row()), changed, ["_row"])
+    times = F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.col("_copies").cast("int")))).alias("_time")
+    repeated = rows.where("_copies > 0").select(*docs.columns, times).drop("_time")
+    return rows.where("_copies is null").select(docs.columns).union(repeated)
 
 
-def _rated(docs, labels, domain, weights, max_rate, max_rows, keep=None):
+def _rated(docs, labels, domain, weights, max_rate, max_rows) -> DataFrame:
     known = F.when(F.expr(domain).isin(*weights), F.expr(domain))
     sample = labelled_sample(docs, labels, known, max_rows, 65_536)
     member = domain_membership(fit_domains(sample, list(weights)), F.col("text"))
-    if keep:
-        members = stored(docs.withColumn("_member", member), "members")
-        slim = members.select("_member.*")
-    else:
-        slim = members = stored(docs.select("doc_id", _draw().alias("draw"), member.alias("m")).select("doc_id", "draw", "m.*"), "members")
-    return members, fit_rates(slim, list(weights.values()), max_rate)
+    members = stored(docs.select("doc_id", _row().alias("_row"), member.alias("m")).select("doc_id", "_row", "m.*"), "members")
+    rate = fit_rates(members, list(weights.values()), max_rate)([F.element_at("posteriors", k + 1) for k in range(len(weights))])
+    draw = F.pmod("_row", F.lit(1 << 20)) / float(1 << 20)
+    return members.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw))
 
 
-def _draw() -> Column:
-    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
-
-
-def _copies(rate: Column, draw: Column) -> Column:
-    return F.floor(rate + draw)
+def _row() -> Column:
+    return F.xxhash64("doc_id", "text")
