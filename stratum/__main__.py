@@ -1,6 +1,6 @@
 """Command line: run one catalogue query, or the whole flow, on the session the launcher provides.
 
-    spark-submit --py-files stratum.zip -m stratum query <name> <source folder> [--output <path>]
+    python -m stratum query <name> <source folder> [--output <path>]
     python -m stratum list
 
 ``query`` writes the result as Parquet to a new ``--output`` folder (an existing one is refused, never

@@ -52,10 +52,11 @@ def approx_distinct_by(
     """HyperLogLog estimate of distinct non-NULL ``value`` per ``key`` (relative error about 0.8% at 14).
 
     Two levels: sketches per (key, salt), then one union per key. A key holding a third of the rows is
-    merged by ``salt_buckets`` tasks first, so no task receives one sketch from every map task.
+    merged by ``salt_buckets`` tasks first, so no task receives one sketch from every map task. Values are
+    counted as texts behind a constant character, as a sketch skips empty ones.
     """
     partial = df.groupBy(F.col(key), _salt(salt_buckets, df).alias("__salt")).agg(
-        F.hll_sketch_agg(F.col(value), lg_config_k).alias("__hll")
+        F.hll_sketch_agg(F.concat(F.lit("="), F.col(value).cast("string")), lg_config_k).alias("__hll")
     )
     return partial.groupBy(key).agg(
         F.hll_sketch_estimate(F.hll_union_agg("__hll")).cast("double").alias(out)

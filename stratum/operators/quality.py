@@ -60,6 +60,9 @@ def rule_metrics(df: DataFrame, rules: Rules, target: str) -> DataFrame:
     partial row and only those partials meet in the final task.
     """
     names = list(rules)
+    if not names:
+        empty = "target string, rule_name string, rows_checked bigint, rows_failed bigint"
+        return df.sparkSession.createDataFrame([], empty)
     aggs = [F.count(F.lit(1)).alias("__checked")] + [
         F.count(F.when(~rule_holds(rules[n]), F.lit(1))).alias(f"__failed_{i}") for i, n in enumerate(names)
     ]

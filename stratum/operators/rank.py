@@ -37,6 +37,8 @@ _BOUNDS = "__rank_bounds"
 
 # distinct keys up to which the rank table (key, int rank) is broadcast: tens of megabytes at most
 DEFAULT_BROADCAST_LIMIT = 2_000_000
+KEYS_PER_BUCKET = 100_000
+MAX_BUCKETS = 512
 
 
 def _bucket_tree(key: Column, bounds: Column, m: int, descending: bool) -> Column:
@@ -82,16 +84,19 @@ def dense_rank_global(
     """Add ``out`` (int): 1 + the number of distinct non-NULL values of ``col`` ranked before this row's.
 
     Ties share a rank, there are no gaps, and NULL keys share the rank after the last one. Every input row
-    is kept, with its columns in order. ``buckets`` defaults to ``spark.sql.shuffle.partitions``. Keys that
+    is kept, with its columns in order. ``buckets`` follows from the number of distinct keys unless given. Keys that
     ``percentile_approx`` cannot order (strings) fall into one bucket. ``broadcast_ranks``: True when the
     caller can bound the number of distinct keys, False to never broadcast, None to estimate it first and
     broadcast below ``broadcast_limit``. Batch only.
     """
-    spark = df.sparkSession
     key_type = df.schema[col].dataType
     keys = df.select(F.col(col).alias(_KEY)).where(F.col(_KEY).isNotNull()).distinct()
     orderable = isinstance(key_type, (NumericType, DateType, TimestampType, TimestampNTZType))
-    n_buckets = (buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))) if orderable else 1
+    most_keys = broadcast_limit
+    if broadcast_ranks is None:
+        most_keys = int(df.select(F.approx_count_distinct(F.col(col), rsd=0.05)).first()[0] * 1.25)
+        broadcast_ranks = most_keys <= broadcast_limit
+    n_buckets = (buckets or min(MAX_BUCKETS, most_keys // KEYS_PER_BUCKET + 1)) if orderable else 1
 
     order = F.col(_KEY).desc() if descending else F.col(_KEY).asc()
     bucketed = _with_bucket(keys, n_buckets, descending)
@@ -112,9 +117,6 @@ def dense_rank_global(
         (F.coalesce(F.sum(_SIZE), F.lit(0)) + 1).cast("int").alias(out),
     )
     ranked = ranked.unionByName(null_rank)
-    if broadcast_ranks is None:
-        estimate = df.select(F.approx_count_distinct(F.col(col), rsd=0.05)).first()[0]
-        broadcast_ranks = estimate * 1.25 <= broadcast_limit
     if broadcast_ranks:
         ranked = F.broadcast(ranked)
     joined = df.join(ranked, df[col].eqNullSafe(ranked[_KEY]), "left")

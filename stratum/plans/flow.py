@@ -32,13 +32,16 @@ def raw_to_gold(
     promotion_pairs: DataFrame,
     quality_rules: DataFrame,
     landing_folder: str = TITLES_FOLDER,
+    multiline: bool = True,
+    max_files_per_trigger: int | None = None,
+    timeout_s: float | None = None,
 ) -> str:
     """Land titles, copy and promote the lookups, rebuild silver titles, publish gold. Returns gold titles.
 
     Two independent branches run at the same time: titles (land, rebuild silver, refresh gold titles) and
     lookups (check a titles file has landed, copy, promote, stream to gold). Titles land incrementally
     (stored schema, checkpoint); the silver rebuild overwrites, so gold titles are always fully refreshed.
-    Lookups are append-only: a second run appends them to silver again.
+    Lookups are append-only: a second run appends them to silver again. ``timeout_s`` limits each stream.
     """
     paths = titles_ingest_paths(lake, landing_folder)
     silver_titles = lake.silver("titles")
@@ -48,14 +51,15 @@ def raw_to_gold(
     lake.ensure_namespace(spark)
 
     def titles() -> str:
-        ingest_catch_up(spark, paths, landing_log, "titles")
+        ingest_catch_up(spark, paths, landing_log, "titles", multiline, max_files_per_trigger, timeout_s)
         refresh_silver_titles(spark, bronze_rows(spark, paths), silver_titles)
-        return gold_titles(spark, lake, silver_titles, titles_rules, full_refresh=True)
+        return gold_titles(spark, lake, silver_titles, titles_rules, True, timeout_s, max_files_per_trigger)
 
     def lookups() -> None:
-        manifest_copy(spark, copy_manifest, base_uri, lake, landing_folder=paths.raw)
-        silver_lookups = promote_datasets(spark, pairs, lake)
-        gold_lookups(spark, lake, {gold_name_for(t): p for t, p in silver_lookups.items()}, lookup_rules)
+        manifest_copy(spark, copy_manifest, base_uri, lake, landing_folder=paths.raw, multiline=multiline)
+        silver_lookups = promote_datasets(spark, pairs, lake, multiline)
+        silver_paths = {gold_name_for(t): p for t, p in silver_lookups.items()}
+        gold_lookups(spark, lake, silver_paths, lookup_rules, None, timeout_s, max_files_per_trigger)
 
     gold, _ = run_all([titles, lookups])
     return gold

@@ -80,10 +80,10 @@ def _validated(sdf: DataFrame, rules: Rules, table: str) -> DataFrame:
     return drop_invalid(observe_rules(sdf, rules, f"rules_{table}"), rules)
 
 
-def _observed_counts(query: StreamingQuery, table: str, n_rules: int) -> tuple[int, list[int]]:
+def _observed_counts(batches: dict[int, dict], table: str, n_rules: int) -> tuple[int, list[int]]:
     checked, failed = 0, [0] * n_rules
-    for progress in query.recentProgress:
-        metrics = (progress.observedMetrics or {}).get(f"rules_{table}")
+    for observed in batches.values():
+        metrics = observed.get(f"rules_{table}")
         if metrics is None:
             continue
         checked += metrics["rows_checked"] or 0
@@ -92,18 +92,17 @@ def _observed_counts(query: StreamingQuery, table: str, n_rules: int) -> tuple[i
 
 
 def record_rule_metrics(
-    spark: SparkSession, lake: Lake, rules: Rules, queries: Mapping[str, StreamingQuery]
+    spark: SparkSession, lake: Lake, rules: Rules, queries: Mapping[str, StreamingQuery], observed: dict[str, dict[int, dict]]
 ) -> None:
     """Append the per-rule counts that finished catch-up runs observed (gold table -> query) to the audit.
 
-    Counts are summed over each run's micro-batches as the query reports them (a query keeps the last
-    ``spark.sql.streaming.numRecentProgressUpdates`` of them; a run needing more batches should raise it).
+    Counts are summed over all micro-batches of each run, from what ``await_all`` returned.
     A run with nothing new records zero rows checked. All tables of one step go in one append.
     """
     names = list(rules)
     rows = []
     for table, query in queries.items():
-        checked, failed = _observed_counts(query, table, len(names))
+        checked, failed = _observed_counts(observed[str(query.runId)], table, len(names))
         rows += [(str(query.runId), table, n, checked, f) for n, f in zip(names, failed)]
     if not rows:
         return
@@ -121,7 +120,7 @@ def gold_lookups(
     silver_paths: Mapping[str, str],
     rules: Rules,
     trigger: dict | None = None,
-    timeout_s: float = 3600.0,
+    timeout_s: float | None = None,
     max_files_per_trigger: int | None = None,
 ) -> dict[str, str]:
     """Stream every silver lookup (gold table name -> silver path) into its gold table through ``rules``.
@@ -139,8 +138,8 @@ def gold_lookups(
         for target, path in silver_paths.items()
     }
     if (trigger or CATCH_UP) == CATCH_UP:
-        await_all(list(queries.values()), timeout_s)
-        record_rule_metrics(spark, lake, rules, queries)
+        observed = await_all(list(queries.values()), timeout_s)
+        record_rule_metrics(spark, lake, rules, queries, observed)
     return {t: lake.table(t) for t in silver_paths}
 
 
@@ -149,7 +148,7 @@ def gold_titles_staging(
     lake: Lake,
     silver_path: str,
     full_refresh: bool = False,
-    timeout_s: float = 3600.0,
+    timeout_s: float | None = None,
     max_files_per_trigger: int | None = None,
 ) -> str:
     """Unfiltered incremental copy of silver titles; NULL and empty ids are kept."""
@@ -173,7 +172,7 @@ def gold_titles(
     silver_path: str,
     rules: Rules,
     full_refresh: bool = False,
-    timeout_s: float = 3600.0,
+    timeout_s: float | None = None,
     max_files_per_trigger: int | None = None,
 ) -> str:
     """Staging, then flagged view, then the titles rules, then the final table. Returns its name.
@@ -183,12 +182,12 @@ def gold_titles(
     gold_titles_staging(spark, lake, silver_path, full_refresh, timeout_s, max_files_per_trigger)
     view = flagged_titles_view(spark, lake)
     query = publish(spark, lake, FINAL, _validated(named_stream_source(spark, view), rules, FINAL), full_refresh)
-    await_all([query], timeout_s)
-    record_rule_metrics(spark, lake, rules, {FINAL: query})
+    observed = await_all([query], timeout_s)
+    record_rule_metrics(spark, lake, rules, {FINAL: query}, observed)
     return lake.table(FINAL)
 
 
-def read_view_once(spark: SparkSession, lake: Lake, view: str, folder: str, timeout_s: float = 3600.0) -> DataFrame:
+def read_view_once(spark: SparkSession, lake: Lake, view: str, folder: str, timeout_s: float | None = None) -> DataFrame:
     """What a streaming view shows now, written to an inspection folder and read back as a batch."""
     sdf = named_stream_source(spark, view)
     q = (

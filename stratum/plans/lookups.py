@@ -35,6 +35,7 @@ def manifest_copy(
     folder_col: str = "folder_name",
     file_col: str = "file_name",
     multiline: bool = True,
+    records_per_file: int = 500_000,
 ) -> dict[str, str]:
     """Copy each listed CSV file to its own bronze folder as fully quoted CSV, every column as text.
 
@@ -42,7 +43,8 @@ def manifest_copy(
     ``bronze/<folder_name>`` with its columns as delivered: no mapping, conversion, trimming or
     truncation. The rewrites of different files run concurrently. A second copy replaces the folders.
     With ``landing_folder`` the copy first checks that a file has landed there. ``multiline=False`` lets
-    Spark split large files when no value holds a line break. Returns folder name -> bronze path.
+    Spark split large files when no value holds a line break. Bronze files hold ``records_per_file`` rows at
+    most, so a large lookup is promoted by many tasks. Returns folder name -> bronze path.
     """
     if landing_folder is not None:
         require_landed(spark, landing_folder)
@@ -54,7 +56,7 @@ def manifest_copy(
         def run() -> str:
             target = lake.bronze(folder)
             rows = csv_text_scan(spark, staged[file_name], multiline=multiline, keep_empty_strings=True)
-            csv_sink_quoted(rows, target, mode="overwrite")
+            csv_sink_quoted(rows, target, mode="overwrite", maxRecordsPerFile=records_per_file)
             return target
 
         return run

@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from stratum.sources.tables import ANY_AGE
+
 # Read-side null marker that no delivered field holds. With it an unquoted empty field reads as NULL and a
 # quoted empty field ("") as '', so NULL and '' survive a round trip through an unquoted-CSV writer.
 EMPTY_IS_NOT_NULL = "\u0000"
@@ -80,9 +82,10 @@ def csv_stream_source(
     """Stream the CSV files of a folder that no earlier micro-batch has read.
 
     Columns bind by position to ``schema``; the header line of every file is skipped. The file-source log in
-    the checkpoint remembers which files were read, so a restart reads only new ones.
+    the checkpoint remembers which files were read, so a restart reads only new ones, whatever their age.
     """
     reader = spark.readStream.schema(schema).options(**_reader_options(multiline, keep_empty_strings, options))
+    reader = reader.option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(path)

@@ -150,7 +150,7 @@ def ingest_catch_up(
     dataset: str,
     multiline: bool = True,
     max_files_per_trigger: int | None = None,
-    timeout_s: float = 3600.0,
+    timeout_s: float | None = None,
 ) -> None:
     """Land every file delivered since the last run, then stop."""
     await_all(

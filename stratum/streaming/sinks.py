@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,15 +69,33 @@ def stream_table_sink(
     )
 
 
-def await_all(queries: list[StreamingQuery], timeout_s: float = 3600.0) -> None:
-    """Wait for catch-up queries to finish; stop any still running after ``timeout_s`` and raise."""
+def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) -> dict[str, dict[int, dict]]:
+    """Wait for catch-up queries to finish and return what each observed: run id -> batch id -> metrics.
+
+    A query keeps only its latest progress reports, so they are gathered while it runs; a report that was
+    missed raises an error. With ``timeout_s``, queries still running after it are stopped and raise.
+    """
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
+    observed: dict[str, dict[int, dict]] = {str(q.runId): {} for q in queries}
     try:
+        while True:
+            running = [q for q in queries if q.isActive]
+            for q in queries:
+                for progress in q.recentProgress:
+                    if progress.observedMetrics or progress.batchId not in observed[str(q.runId)]:
+                        observed[str(q.runId)][progress.batchId] = dict(progress.observedMetrics or {})
+            if not running:
+                break
+            if deadline is not None and time.monotonic() > deadline:
+                raise TimeoutError(f"stream {running[0].name or running[0].id} did not finish within {timeout_s}s")
+            running[0].awaitTermination(0.5)
         for q in queries:
-            q.awaitTermination(timeout_s)
-            if q.isActive:
-                raise TimeoutError(f"stream {q.name or q.id} did not finish within {timeout_s}s")
             if q.exception() is not None:
                 raise q.exception()
+            batches = observed[str(q.runId)]
+            if batches and len(batches) != max(batches) - min(batches) + 1:
+                raise RuntimeError(f"progress reports of stream {q.name or q.id} are missing")
+        return observed
     finally:
         for q in queries:
             if q.isActive:
@@ -89,7 +109,7 @@ def incremental_catch_up(
     name: str | None = None,
     location: str | None = None,
     fmt: str = DEFAULT_FORMAT,
-    timeout_s: float = 3600.0,
+    timeout_s: float | None = None,
 ) -> None:
     """Process whatever arrived since the last run, then stop. A run with nothing new appends nothing."""
     if name is not None:

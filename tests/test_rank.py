@@ -51,8 +51,20 @@ def test_rank_with_forced_broadcast(spark):
 
 def test_rank_plan_has_no_global_window(spark):
     df = spark.createDataFrame([(i, i % 13) for i in range(500)], "id int, k int")
-    plan = dense_rank_global(df, "k", "r")._jdf.queryExecution().executedPlan().toString()
-    assert "dense_rank" not in plan
+    plan = dense_rank_global(df, "k", "r", buckets=8)._jdf.queryExecution().executedPlan().toString()
+    ranking = [line for line in plan.splitlines() if "Window [row_number()" in line]
+    assert ranking and all("windowspecdefinition(__rank_bucket" in line for line in ranking)
+
+
+def test_rank_does_not_depend_on_shuffle_partitions(spark):
+    df = spark.createDataFrame([(i, i % 700) for i in range(3000)], "id int, k int")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "10000")
+    try:
+        plan = dense_rank_global(df, "k", "r")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(plan) < 20_000
 
 
 def test_ranked_counts_over_many_groups(spark):
