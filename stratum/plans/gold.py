@@ -17,6 +17,7 @@ import time
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +29,7 @@ from stratum.sources.literal import rows_frame
 from stratum.operators.transform import add_constant
 from stratum.operators.views import stream_view
 from stratum.sources.tables import named_stream_source, table_stream_source
-from stratum.streaming.sinks import CATCH_UP, await_all, replace_table_location, schema_ddl
+from stratum.streaming.sinks import CATCH_UP, await_all, replace_table_location, schema_ddl, stream_table_sink
 
 STAGING = "gold_titles_staging"
 FLAGGED_VIEW = "gold_titles_flagged"
@@ -43,31 +44,38 @@ def _location(spark: SparkSession, name: str) -> str | None:
 
 
 def _target(spark: SparkSession, lake: Lake, table: str, sdf: DataFrame, full_refresh: bool) -> tuple[str, str]:
-    """(location, checkpoint) of a published table; a full refresh starts a new, empty version."""
-    name = lake.table(table)
-    current = None if full_refresh else _location(spark, name)
-    if current is not None:
-        version = current.rstrip("/").rsplit("/", 1)[-1]
-        return current, lake.state(f"{table}/{version}")
-    version = f"version={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    """(location, checkpoint) of a published table's newest version; a full refresh starts a new, empty one.
+
+    The lake's state lists the versions, so a catalog that does not know the table (any more) gets it back.
+    """
+    name, versions = lake.table(table), lake.state(f"{table}/versions")
+    version = None if full_refresh else _newest_version(spark, versions)
+    if version is None:
+        version = f"version={time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        rows_frame(spark, [(version,)], "value string").write.mode("append").text(versions)
     location = lake.gold(f"{table}/{version}")
-    replace_table_location(spark, name, schema_ddl(sdf), location)
+    if not (_location(spark, name) or "").rstrip("/").endswith(version):
+        replace_table_location(spark, name, schema_ddl(sdf), location)
     return location, lake.state(f"{table}/{version}")
 
 
+def _newest_version(spark: SparkSession, versions: str) -> str | None:
+    try:
+        return spark.read.text(versions).agg(F.max("value")).first()[0]
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def publish(
     spark: SparkSession, lake: Lake, table: str, sdf: DataFrame, full_refresh: bool = False,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Stream ``sdf`` into the named gold table, one checkpoint per table."""
     lake.ensure_namespace(spark)
-    _, checkpoint = _target(spark, lake, table, sdf, full_refresh)
-    return (
-        sdf.writeStream.option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**(trigger or CATCH_UP))
-        .toTable(lake.table(table))
-    )
+    location, checkpoint = _target(spark, lake, table, sdf, full_refresh)
+    return stream_table_sink(sdf, lake.table(table), checkpoint, location, trigger)
 
 
 def rule_metrics_path(lake: Lake) -> str:

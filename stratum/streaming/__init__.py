@@ -6,30 +6,23 @@ from stratum.streaming.ingest import (
     first_header,
     ingest_catch_up,
     ingest_continuous,
+    ingest_folder,
     landed_rows,
     quarantined_rows,
     rejected_files,
     start_ingest,
 )
-from stratum.streaming.sinks import (
-    CATCH_UP,
-    await_all,
-    every,
-    incremental_catch_up,
-    stream_path_sink,
-    stream_table_sink,
-)
+from stratum.streaming.sinks import CATCH_UP, await_all, stream_path_sink, stream_table_sink
 
 __all__ = [
     "CATCH_UP",
     "IngestPaths",
     "await_all",
     "bronze_rows",
-    "every",
     "first_header",
-    "incremental_catch_up",
     "ingest_catch_up",
     "ingest_continuous",
+    "ingest_folder",
     "landed_rows",
     "quarantined_rows",
     "rejected_files",

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stratum.sources.csv import csv_stream_source, header_columns, stored_schema, text_schema
-from stratum.streaming.sinks import CATCH_UP, await_all
+from stratum.sources.csv import csv_stream_source, csv_text_scan, header_columns, stored_schema, text_schema
+from stratum.streaming.sinks import CATCH_UP, await_all, stream_path_sink
 
 _FILE = "__landed_file"
 LANDING_STATUS = "landing_status"
@@ -112,17 +112,41 @@ def start_ingest(
     accepted = F.coalesce(F.col("header") == F.lit(stored), F.lit(False))
     rows = landed_rows(spark, paths.raw, schema, landing_log, dataset, multiline, max_files_per_trigger)
     status = F.when(accepted, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias(LANDING_STATUS)
-    return (
-        rows.select("*", status)
-        .writeStream.format("parquet")
-        .partitionBy(LANDING_STATUS)
-        .option("checkpointLocation", f"{paths.state}/landing")
-        .outputMode("append")
-        .trigger(**(trigger or CATCH_UP))
-        .start(paths.landed)
+    return stream_path_sink(
+        rows.select("*", status), paths.landed, f"{paths.state}/landing", trigger, partition_by=[LANDING_STATUS]
     )
 
 
+def oldest_file_schema(spark: SparkSession, folder: str, multiline: bool = True) -> StructType:
+    """Text columns named by the header of the folder's oldest file (ties: smallest path)."""
+    age = F.struct("modificationTime", "path")
+    oldest = spark.read.format("binaryFile").load(folder).agg(F.min_by("path", age)).first()[0]
+    if oldest is None:
+        raise FileNotFoundError(f"no file has landed in {folder} yet")
+    return text_schema(csv_text_scan(spark, oldest, multiline=multiline).columns)
+
+
+def ingest_folder(
+    spark: SparkSession,
+    paths: IngestPaths,
+    multiline: bool = True,
+    max_files_per_trigger: int | None = None,
+    timeout_s: float | None = None,
+) -> DataFrame:
+    """Land what is new in a folder that has no landing log; returns all landed rows with their ``file_name``.
+
+    The oldest file's header becomes the stored schema of all runs. Without a log there is nothing to re-bind
+    a differing file by, so one with another header fails the run and no row of its micro-batch lands.
+    """
+    schema = stored_schema(spark, paths.state, lambda: oldest_file_schema(spark, paths.raw, multiline))
+    rows = csv_stream_source(
+        spark, paths.raw, schema, multiline=multiline, keep_empty_strings=True,
+        max_files_per_trigger=max_files_per_trigger, enforceSchema=False,
+    ).withColumn("file_name", F.col("_metadata.file_name"))
+    await_all([stream_path_sink(rows, paths.landed, f"{paths.state}/landing")], timeout_s)
+    return spark.read.parquet(paths.landed)
+
+
 def _landed(spark: SparkSession, paths: IngestPaths, status: str) -> DataFrame:
     return spark.read.parquet(paths.landed).where(F.col(LANDING_STATUS) == status)
 

@@ -12,23 +12,18 @@ from stratum.sources.tables import DEFAULT_FORMAT
 CATCH_UP = {"availableNow": True}
 
 
-def every(interval: str) -> dict:
-    """Processing-time trigger, e.g. ``every("10 seconds")``."""
-    return {"processingTime": interval}
-
-
 def stream_path_sink(
     sdf: DataFrame,
     path: str,
     checkpoint: str,
     trigger: dict | None = None,
     fmt: str = DEFAULT_FORMAT,
-    query_name: str | None = None,
+    partition_by: list[str] | None = None,
 ) -> StreamingQuery:
     """Append micro-batches to a path table. The file-sink log makes each batch land exactly once."""
     writer = sdf.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
-    if query_name:
-        writer = writer.queryName(query_name)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return writer.trigger(**(trigger or CATCH_UP)).start(path)
 
 
@@ -100,20 +95,3 @@ def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) ->
         for q in queries:
             if q.isActive:
                 q.stop()
-
-
-def incremental_catch_up(
-    sdf: DataFrame,
-    checkpoint: str,
-    path: str | None = None,
-    name: str | None = None,
-    location: str | None = None,
-    fmt: str = DEFAULT_FORMAT,
-    timeout_s: float | None = None,
-) -> None:
-    """Process whatever arrived since the last run, then stop. A run with nothing new appends nothing."""
-    if name is not None:
-        q = stream_table_sink(sdf, name, checkpoint, location or path, CATCH_UP, fmt)
-    else:
-        q = stream_path_sink(sdf, path, checkpoint, CATCH_UP, fmt)
-    await_all([q], timeout_s)

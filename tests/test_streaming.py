@@ -7,6 +7,8 @@ import tempfile
 from collections import Counter
 from datetime import datetime
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stratum.lake import Lake
@@ -19,6 +21,7 @@ from stratum.streaming import (
     bronze_rows,
     ingest_catch_up,
     ingest_continuous,
+    ingest_folder,
     quarantined_rows,
     rejected_files,
     start_ingest,
@@ -204,3 +207,25 @@ def test_gold_lookup_resumes_from_a_new_session(spark):
     table_append(other.createDataFrame([("2", "Z,", 2)], schema), silver)
     names = gold_plan.gold_lookups(other, lake, {"gold_countries": silver}, rules)
     assert _bag(other.read.table(names["gold_countries"])) == Counter({("1", "X", 1): 1, ("2", "Z,", 2): 1})
+    # a new application may start with an empty catalog
+    spark.sql(f"DROP TABLE {names['gold_countries']}")
+    table_append(spark.createDataFrame([("3", "W", 3)], schema), silver)
+    gold_plan.gold_lookups(spark, lake, {"gold_countries": silver}, rules)
+    assert _bag(spark.read.table(names["gold_countries"])) == Counter({("1", "X", 1): 1, ("2", "Z,", 2): 1, ("3", "W", 3): 1})
+
+
+def test_plain_folder_lands_once_and_refuses_another_header(spark):
+    root = tempfile.mkdtemp(prefix="stratum-ingest-")
+    paths = IngestPaths(f"{root}/raw", f"{root}/landed", f"{root}/_state/ingest")
+    columns = HEADER.split(",")
+    # made-up rows
+    first, second = ("1", "Movie", "Two\nlines", "", None), ("2", None, "B", "2", "3")
+    _deliver(spark, [first], columns, paths.raw, "z.csv")
+    assert _bag(ingest_folder(spark, paths)) == Counter([first + ("z.csv",)])
+    _deliver(spark, [second], columns, paths.raw, "a.csv")
+    for _ in range(2):
+        assert _bag(ingest_folder(spark, paths)) == Counter([first + ("z.csv",), second + ("a.csv",)])
+    _deliver(spark, [second], columns[::-1], paths.raw, "b.csv")
+    with pytest.raises(StreamingQueryException):
+        ingest_folder(spark, paths)
+    assert spark.read.parquet(paths.landed).count() == 2
