@@ -14,22 +14,26 @@ from stratum.llm.tables import left_join_few, stored
 
 DEPTH = 3  #: leading tokens on the way to a leaf
 PARTS = 4  #: the tokens behind them are compared in so many runs
+SHORT = 5  #: lines with fewer tokens have no variable fields
 _VARIABLE = re.compile(r"\S*[0-9]\S*")
 
 
-def template_keys(text: str, min_tokens: int) -> Iterator[tuple]:
-    """``line, chars, leaf, parts..., fresh`` of each line with enough tokens.
+def template_keys(text: str) -> Iterator[tuple]:
+    """``line, chars, leaf, parts..., fresh`` of each line that is not blank.
 
-    Tokens with digits are variable from the start. The bits of ``fresh`` tell which parts, and in the last
+    Tokens with digits are variable from the start, but in short lines all tokens must be equal. The bits of ``fresh`` tell which parts, and in the last
     bit whether the leaf, occur for the first time in this text.
     """
     seen = set()
     for number, line in enumerate(text.split("\n")):
         tokens = _VARIABLE.sub("*", line).split()
-        if len(tokens) < min_tokens:
+        if not tokens:
             continue
-        leaf = xxhash.xxh64_intdigest(" ".join(tokens[:DEPTH]), len(tokens))
-        cuts = [DEPTH + (len(tokens) - DEPTH) * i // PARTS for i in range(PARTS + 1)]
+        depth = DEPTH
+        if len(tokens) < SHORT:
+            tokens, depth = line.split(), 0
+        leaf = xxhash.xxh64_intdigest(" ".join(tokens[: depth or SHORT]), len(tokens))
+        cuts = [depth + (len(tokens) - depth) * i // PARTS for i in range(PARTS + 1)]
         parts = [xxhash.xxh64_intdigest(" ".join(tokens[a:b]), i) if a < b else 0 for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
         fresh = 0
         for i, key in enumerate([*((leaf, p) for p in parts), leaf]):
@@ -39,7 +43,7 @@ def template_keys(text: str, min_tokens: int) -> Iterator[tuple]:
         yield number, len(line) + 1, leaf, *parts, fresh
 
 
-def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 5, max_share: float = 0.5) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, max_share: float = 0.5) -> DataFrame:
     """``docs`` without the lines whose template recurs in at least ``min_docs`` documents.
 
     Lines with the same number of tokens and the same leading tokens share a leaf of the tree. In a leaf, a
@@ -48,8 +52,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 5
     lines, so no text is lost altogether. A document that would lose more than ``max_share`` of its
     characters is a copy of others as a whole: it stays as it is, for document deduplication to judge.
 
-    All rows and columns stay; only ``text`` changes. Lines under ``min_tokens`` tokens, null and empty texts
-    stay as they are. Rows equal in id and text count as one document, other rows that share an id as several.
+    All rows and columns stay; only ``text`` changes. Lines under ``SHORT`` tokens recur only word for word.
+    Null and empty texts stay as they are. Rows equal in id and text count as one document, other rows that share an id as several.
     """
     part_names = [f"p{i}" for i in range(PARTS)]
     columns = ["line", "chars", "leaf", *part_names, "fresh"]
@@ -58,7 +62,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 5
         for batch in batches:
             for i in range(0, len(batch), 500):
                 some = batch[i : i + 500]
-                rows = [(row, doc_id, *key) for row, doc_id, text in zip(some["_row"], some["doc_id"], some["text"]) for key in template_keys(text, min_tokens)]
+                rows = [(row, doc_id, *key) for row, doc_id, text in zip(some["_row"], some["doc_id"], some["text"]) for key in template_keys(text)]
                 out = pd.DataFrame(rows, columns=["row", "doc_id", *columns])
                 for c in ("leaf", *part_names):
                     out[c] = out[c].to_numpy(np.uint64).view(np.int64)

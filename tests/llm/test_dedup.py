@@ -127,7 +127,8 @@ def test_recurring_lines_go_but_one_copy_and_whole_copies_stay(spark):
     assert got.columns == docs.columns and got.count() == len(texts)
     got = {r["doc_id"]: r["text"] for r in got.collect()}
     assert notice.format(0) in got[0]
-    assert all(got[i] == "\n".join([*own[i], "Short line"]) for i in range(1, 12))
+    assert "Short line" in got[0]
+    assert all(got[i] == "\n".join(own[i]) for i in range(1, 12))
     assert all(got[i] == texts[i] for i in range(12, len(texts)))
 
 
