@@ -43,26 +43,27 @@ def template_keys(text: str) -> Iterator[tuple]:
         yield number, len(line) + 1, leaf, *parts, fresh
 
 
-def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, max_share: float = 0.5) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, copy_share: float = 0.75) -> DataFrame:
     """``docs`` without the lines whose template recurs in at least ``min_docs`` documents.
 
     Lines with the same number of tokens and the same leading tokens share a leaf of the tree. In a leaf, a
     run of tokens that ``min_docs`` documents have is constant and any other is a variable field; a template
     is what is constant, three quarters of its runs at least. The document with the smallest id keeps its
-    lines, so no text is lost altogether. A document that would lose more than ``max_share`` of its
-    characters is a copy of others as a whole: it stays as it is, for document deduplication to judge.
+    lines, so no text is lost altogether. If the lines that a document shares with one such keeper make up at
+    least ``copy_share`` of the characters of both, it is a copy as a whole: it stays as it is, for document
+    deduplication to judge. Documents with text of their own between recurring lines lose those lines.
 
     All rows and columns stay; only ``text`` changes. Lines under ``SHORT`` tokens recur only word for word.
     Null and empty texts stay as they are. Rows equal in id and text count as one document, other rows that share an id as several.
     """
     part_names = [f"p{i}" for i in range(PARTS)]
-    columns = ["line", "chars", "leaf", *part_names, "fresh"]
+    columns = ["size", "line", "chars", "leaf", *part_names, "fresh"]
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), 500):
                 some = batch[i : i + 500]
-                rows = [(row, doc_id, *key) for row, doc_id, text in zip(some["_row"], some["doc_id"], some["text"]) for key in template_keys(text)]
+                rows = [(row, doc_id, len(text) + 1, *key) for row, doc_id, text in zip(some["_row"], some["doc_id"], some["text"]) for key in template_keys(text)]
                 out = pd.DataFrame(rows, columns=["row", "doc_id", *columns])
                 for c in ("leaf", *part_names):
                     out[c] = out[c].to_numpy(np.uint64).view(np.int64)
@@ -70,14 +71,14 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, max_share: float =
 
     rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     slim = rows.where("text is not null").select("_row", F.col("doc_id").cast("string").alias("doc_id"), "text")
-    schema = "row bigint, doc_id string, line int, chars int, leaf bigint, " + ", ".join(f"{p} bigint" for p in part_names) + ", fresh int"
+    schema = "row bigint, doc_id string, size int, line int, chars int, leaf bigint, " + ", ".join(f"{p} bigint" for p in part_names) + ", fresh int"
     lines = stored(slim.mapInPandas(keys, schema), "line-keys")
     leaves = stored(
         lines.where(F.col("fresh").bitwiseAND(1 << PARTS) != 0).groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf", F.lit(True).alias("recurs")),
         "line-leaves",
     )
     runs = left_join_few(lines, leaves, ["leaf"]).where("recurs").select(
-        "row", "doc_id", "line", "chars", "leaf", "fresh", F.posexplode(F.array(*part_names)).alias("place", "run")
+        "row", "doc_id", "size", "line", "chars", "leaf", "fresh", F.posexplode(F.array(*part_names)).alias("place", "run")
     ).where("run <> 0")
     runs = stored(runs, "line-runs")
     constant = stored(
@@ -89,23 +90,27 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, max_share: float =
         runs.join(constant, ["leaf", "place", "run"], "left")
         .groupBy("row", "line")
         .agg(
-            F.first("doc_id").alias("doc_id"), F.first("chars").alias("chars"), F.sum("constant").alias("constants"), F.count("*").alias("runs"),
+            F.first("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("chars").alias("chars"), F.sum("constant").alias("constants"), F.count("*").alias("runs"),
             F.xxhash64(F.first("leaf"), F.sort_array(F.collect_set(F.expr("if(constant = 1, struct(place, run), null)")))).alias("template"),
         )
         .where("constants * 4 >= runs * 3"),
         "line-templates",
     )
-    order = F.struct(F.col("doc_id").cast("bigint"), "doc_id", "row")
+    order = F.struct(F.col("doc_id").cast("bigint"), "doc_id", "row", "size")
     recurring = stored(
         templates.groupBy("template").agg(F.count_distinct("row").alias("docs"), F.min(order).alias("first"))
-        .where(F.col("docs") >= min_docs).select("template", F.col("first.row").alias("owner")),
+        .where(F.col("docs") >= min_docs).select("template", F.col("first.row").alias("owner"), F.col("first.size").alias("owner_size")),
         "recurring-templates",
     )
+    shared = (
+        templates.join(recurring, "template").where("row <> owner").groupBy("row", "owner")
+        .agg(F.collect_list("line").alias("lines"), F.sum("chars").alias("chars"), F.first(F.greatest("size", "owner_size")).alias("size"))
+    )
     dropped = stored(
-        templates.join(recurring, "template").where("row <> owner").groupBy(F.col("row").alias("_row"))
-        .agg(F.collect_list("line").alias("_lines"), F.sum("chars").alias("_chars")),
+        shared.groupBy(F.col("row").alias("_row"))
+        .agg(F.flatten(F.collect_list("lines")).alias("_lines"), F.max(F.col("chars") >= copy_share * F.col("size")).alias("copy"))
+        .where("not copy").drop("copy"),
         "recurring-lines",
     )
     kept = F.expr("array_join(filter(split(text, '\\n', -1), (x, i) -> not array_contains(_lines, i)), '\\n')")
-    fits = F.col("_chars") <= max_share * (F.char_length("text") + 1)
-    return left_join_few(rows, dropped, ["_row"]).withColumn("text", F.when(fits, kept).otherwise(F.col("text"))).select(docs.columns)
+    return left_join_few(rows, dropped, ["_row"]).withColumn("text", F.when(F.col("_lines").isNotNull(), kept).otherwise(F.col("text"))).select(docs.columns)

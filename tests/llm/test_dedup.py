@@ -132,6 +132,15 @@ def test_recurring_lines_go_but_one_copy_and_whole_copies_stay(spark):
     assert all(got[i] == texts[i] for i in range(12, len(texts)))
 
 
+def test_short_documents_lose_the_lines_around_their_own_text(spark):
+    rng = random.Random(9)
+    own = [words(rng, 9) for _ in range(8)]
+    head, foot = words(rng, 15), words(rng, 15)
+    long = "\n".join([head, *(words(rng, 12) for _ in range(5)), foot])
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(rows(spark, [long, *(f"{head}\n{t}\n{foot}" for t in own)])).collect()}
+    assert got == {0: long} | {i: t for i, t in enumerate(own, 1)}
+
+
 @pytest.mark.parametrize("run", [
     exact_duplicates, lambda d: near_duplicates(d, 3, 2), lambda d: drop_near_duplicates(d, 3, 2), remove_repeats, drop_recurring_lines,
 ])
