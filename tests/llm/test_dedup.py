@@ -141,6 +141,15 @@ def test_short_documents_lose_the_lines_around_their_own_text(spark):
     assert got == {0: long} | {i: t for i, t in enumerate(own, 1)}
 
 
+def test_one_word_of_a_short_line_may_vary(spark):
+    rng = random.Random(10)
+    own = [words(rng, 30) for _ in range(8)]
+    topics = ["Gardening", "Cooking", "Travel", "Music", "Sports", "Films", "Books", "Science"]
+    texts = [f"{t}\nPosted in category {topic} yesterday" for t, topic in zip(own, topics)]
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(rows(spark, texts)).collect()}
+    assert got == {0: texts[0]} | {i: t for i, t in enumerate(own) if i}
+
+
 @pytest.mark.parametrize("run", [
     exact_duplicates, lambda d: near_duplicates(d, 3, 2), lambda d: drop_near_duplicates(d, 3, 2), remove_repeats, drop_recurring_lines,
 ])
