@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stratum.llm import chat, exact_dedup, lines, mixing, near_dedup, packing, quality, repeats, secrets, vector_search
+from stratum.llm import alignment, chat, exact_dedup, lines, mixing, near_dedup, packing, quality, repeats, secrets, vector_search
 
 #: Near duplicates: words in a shingle, and bits in which linked fingerprints may differ.
 SHINGLE_WORDS, MAX_BITS = 3, 2
@@ -77,6 +78,17 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("group_size", F.col("group_size").cast("long"))
 
 
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens in two public tokenizers, aligned by bytes; the digest is of the groups.
+
+    ``tokenizer_dir`` holds the tokenizers' files on every node (default: environment variable TOKENIZER_DIR).
+    """
+    files = [f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}" for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
+    aligned = alignment.aligned_documents(table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups").isNull(), "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Digests of what a reader gets back from each formatted conversation: all turns, and the trained text."""
 
