@@ -9,12 +9,10 @@ is associative, so the fragments of a very long text are made in many tasks and
 from __future__ import annotations
 
 import base64
-from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
-from itertools import accumulate
 from operator import add
 
 import numpy as np
@@ -26,7 +24,8 @@ from stratum.llm.tables import stored
 RANGE_BYTES = 1 << 16  #: bytes in a range; texts up to this size are aligned where they are
 FAN_IN = 8  #: ranges joined into the next larger one
 COMMON_PAIRS = 1 << 20  #: token pairs whose counts every task holds
-CACHED = 300_000  #: words or groups that a task remembers
+CACHED = 100_000  #: words or groups that a task remembers
+AT_ONCE = 1 << 18  #: characters of texts that a task aligns together
 #: What byte-level BPE never merges across: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -61,20 +60,21 @@ def _chain(left: Tokens, right: Tokens) -> Tokens:
 
 
 def _group(tokens: Tokens) -> list[str]:
-    return ["|".join(",".join(map(str, ids)) for ids in tokens)] if tokens[0] or tokens[1] else []
+    a, b = tokens
+    return [f"{','.join(map(str, a))}|{','.join(map(str, b))}"] if a or b else []
 
 
-def fragment(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> Fragment:
+def fragment(a: list[int], b: list[int], a_ends: np.ndarray, b_ends: np.ndarray) -> Fragment:
     """The fragment of tokens in text order, given the byte at which each ends."""
-    cuts, i, j = [], 0, 0
-    while i < len(a) and j < len(b):
-        x, y = a_ends[i], b_ends[j]
-        i, j = i + (x <= y), j + (y <= x)
-        if x == y:
-            cuts.append((i, j))
-    if not cuts:
+    _, at_a, at_b = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
+    if not len(at_a):
         return Fragment((a, b))
-    closed = [_group((a[i:k], b[j:m]))[0] for (i, j), (k, m) in zip(cuts, cuts[1:])]
+    cuts = list(zip((at_a + 1).tolist(), (at_b + 1).tolist()))
+    a_names, b_names = list(map(str, a)), list(map(str, b))
+    closed = [
+        f"{a_names[i]}|{b_names[j]}" if k - i == m - j == 1 else f"{','.join(a_names[i:k])}|{','.join(b_names[j:m])}"
+        for (i, j), (k, m) in zip(cuts, cuts[1:])
+    ]
     (i, j), (k, m) = cuts[0], cuts[-1]
     return Fragment((a[:i], b[:j]), closed, (a[k:], b[m:]))
 
@@ -107,7 +107,9 @@ class Aligner:
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         ]
-        self.known: dict[str, list[str] | None] = {}
+        self.a_sizes = np.array([len(self.a_bytes.get(i, b"")) for i in range(max(self.a_bytes) + 1)])
+        self.b_sizes = np.array([len(piece) for piece in self.b_bytes])
+        self.known: dict[str, str | None] = {}
 
     def encode(self, text: str) -> Tokens | None:
         """Tokens of a text that begins with a space, which B adds itself. None if A's or B's bytes differ from the text."""
@@ -116,29 +118,38 @@ class Aligner:
         same = b"".join(map(self.a_bytes.get, a)) == text.encode() == b"".join(map(self.b_bytes.__getitem__, b))
         return (a, b) if same else None
 
-    def ends(self, tokens: Tokens, start: int = 0) -> tuple[list[int], list[int]]:
-        a, b = tokens
-        return (
-            [start + e for e in accumulate(len(self.a_bytes[i]) for i in a)],
-            [start + e for e in accumulate(len(self.b_bytes[i]) for i in b)],
-        )
-
-    def groups(self, text: str) -> list[str] | None:
-        """Groups of a text, joined word by word. None if it is empty or either tokenizer doesn't give back its bytes."""
-        if not text:
-            return None
-        found = []
-        for word in words(" " + text):
-            if word not in self.known:
-                if len(self.known) >= CACHED:
-                    self.known.clear()
-                tokens = self.encode(word)
-                self.known[word] = tokens and fragment(*tokens, *self.ends(tokens)).groups()
-            part = self.known[word]
-            if part is None:
-                return None
-            found += part
-        return found
+    def ends(self, tokens: Tokens, start: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The byte at which each token ends."""
+        return start + np.cumsum(self.a_sizes[tokens[0]]), start + np.cumsum(self.b_sizes[tokens[1]])
+
+    def learn(self, new: list[str]) -> None:
+        """Align words together; None for those whose bytes a tokenizer changes. Only the last may end with white space."""
+        tokens = self.encode("".join(new))
+        if tokens is None:
+            if len(new) == 1:
+                self.known[new[0]] = None
+            else:
+                self.learn(new[: len(new) // 2])
+                self.learn(new[len(new) // 2 :])
+            return
+        ends = self.ends(tokens)
+        groups, closed = fragment(*tokens, *ends).groups(), np.intersect1d(*ends, assume_unique=True)
+        after = (np.searchsorted(closed, np.cumsum([len(word.encode()) for word in new])) + 1).tolist()
+        self.known.update((word, ";".join(groups[i:k])) for word, i, k in zip(new, [0, *after], after))
+
+    def groups(self, texts: list[str]) -> list[str | None]:
+        """Groups of each text, joined word by word. None if it is empty or either tokenizer doesn't give back its bytes."""
+        if len(self.known) >= CACHED:
+            self.known.clear()
+        cut = [list(words(" " + text)) if text else [] for text in texts]
+        new = {word for found in cut for word in found if word not in self.known}
+        last = {found[-1] for found in cut if found and found[-1][-1].isspace()} & new
+        for together in ([word] for word in last):
+            self.learn(together)
+        if new := list(new - last):
+            self.learn(new)
+        parts = ([self.known[word] for word in found] for found in cut)
+        return [None if not part or None in part else ";".join(part) for part in parts]
 
     def links(self, group: str) -> tuple[int, int, list[int]]:
         """Numbers of A and B tokens in a group, and each pair whose bytes overlap: A's id in the upper half of a word."""
@@ -170,12 +181,11 @@ def pieces(text: str, size: int) -> Iterator[tuple[int, str]]:
         yield at, "".join(held)
 
 
-def range_fragments(tokens: Tokens, ends: tuple[list[int], list[int]], start: int, size: int) -> Iterator[tuple[int, Fragment]]:
+def range_fragments(tokens: Tokens, ends: tuple[np.ndarray, np.ndarray], start: int, size: int) -> Iterator[tuple[int, Fragment]]:
     """Tokens of a piece dealt to the byte ranges of its text in which they end, whether or not a group ends there too."""
     (a, b), (a_ends, b_ends), i, j = tokens, ends, 0, 0
-    while i < len(a) or j < len(b):
-        here = (min(*a_ends[i : i + 1], *b_ends[j : j + 1], a_ends[-1]) - 1) // size
-        k, m = bisect_right(a_ends, (here + 1) * size), bisect_right(b_ends, (here + 1) * size)
+    for here in np.unique((np.concatenate(ends) - 1) // size).tolist():
+        k, m = (int(np.searchsorted(e, (here + 1) * size, "right")) for e in ends)
         yield max(start, here * size), fragment(a[i:k], b[j:m], a_ends[i:k], b_ends[j:m])
         i, j = k, m
 
@@ -261,9 +271,11 @@ def aligned_documents(
     )
 
     def groups_of(batch: pd.DataFrame) -> Iterator[list[str] | None]:
-        with_words = aligner(*files)
-        for text, groups in zip(batch["text"], batch["groups"]):
-            yield groups.split(";") if groups else with_words.groups(text or "")
+        sizes = np.cumsum([len(text or "") for text in batch["text"]]) // AT_ONCE
+        for _, some in batch.groupby(sizes):
+            found = aligner(*files).groups([text or "" for text in some["text"]])
+            for groups, done in zip(found, some["groups"]):
+                yield (done or groups).split(";") if done or groups else None
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         links = lru_cache(CACHED)(lambda group: aligner(*files).links(group)[2])
@@ -281,19 +293,29 @@ def aligned_documents(
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, known_docs, known_best = table
+        sums, rare, places = [], [], {}
 
-        @lru_cache(CACHED)
-        def of(group: str) -> tuple[int, int, int, int, int, list[int]]:
+        def place(group: str) -> int:
+            """Where the numbers of a group stand in ``sums``."""
             n_a, n_b, pairs = aligner(*files).links(group)
             at = np.searchsorted(known, pairs)
             found = np.append(known, -1)[at] == pairs
-            return n_a, n_b, len(pairs), int(known_best[at[found]].sum()), int(known_docs[at[found]].sum()), np.array(pairs)[~found].tolist()
+            sums.append((n_a, n_b, len(pairs), known_best[at[found]].sum(), known_docs[at[found]].sum()))
+            rare.append(np.array(pairs)[~found].tolist())
+            return len(sums) - 1
 
         for batch in batches:
             out = []
             for doc_id, groups in zip(batch["doc_id"], groups_of(batch)):
-                *sums, rare = zip(*map(of, groups)) if groups else ([], [], [], [], [], [])
-                out.append((doc_id, groups and ";".join(groups), len(groups or ()), *map(sum, sums), [p for some in rare for p in some]))
+                if len(places) >= CACHED:
+                    sums, rare, places = [], [], {}
+                times = Counter(groups or ())
+                for group in times.keys() - places.keys():
+                    places[group] = place(group)
+                at = [places[group] for group in times]
+                total = np.array(list(times.values()), np.int64) @ np.array([sums[i] for i in at], np.int64).reshape(-1, 5)
+                others = [pair for i, n in zip(at, times.values()) if rare[i] for pair in rare[i] * n]
+                out.append((doc_id, groups and ";".join(groups), len(groups or ()), *total.tolist(), others))
             yield pd.DataFrame(out, columns=["doc_id", "groups", "n_groups", "n_a", "n_b", "n_links", "n_best", "count_sum", "rare"])
 
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]

@@ -8,6 +8,7 @@ from collections import Counter
 from functools import reduce
 from operator import add
 
+import numpy as np
 import pytest
 from hypothesis import given, settings, strategies as st
 
@@ -71,7 +72,7 @@ def test_empty_table(spark):
 @given(st.text(alphabet=st.one_of(st.sampled_from(" \n\tab.'1é大▁ "), st.characters(codec="utf-8", exclude_characters="\0")), max_size=40))
 def test_word_by_word_equals_whole(text):
     found = whole(text)
-    assert aligner(*FILES).groups(text) == (found and found[2])
+    assert aligner(*FILES).groups([text, "other words"])[0] == (found and ";".join(found[2]))
 
 
 token_ends = st.lists(st.integers(1, 60), unique=True, max_size=30).map(lambda ends: sorted({*ends, 61}))
@@ -81,8 +82,9 @@ token_ends = st.lists(st.integers(1, 60), unique=True, max_size=30).map(lambda e
 @given(token_ends, token_ends, st.integers(1, 30), st.data())
 def test_fragments_join_in_any_grouping(a_ends, b_ends, size, data):
     tokens = list(range(len(a_ends))), list(range(100, 100 + len(b_ends)))
-    parts: list[Fragment] = [f for _, f in range_fragments(tokens, (a_ends, b_ends), 0, size)]
-    expected = fragment(*tokens, a_ends, b_ends).groups()
+    ends = np.array(a_ends), np.array(b_ends)
+    parts: list[Fragment] = [f for _, f in range_fragments(tokens, ends, 0, size)]
+    expected = fragment(*tokens, *ends).groups()
     assert reduce(add, parts).groups() == expected
     while len(parts) > 1:  # neighbours join in an order drawn at random
         i = data.draw(st.integers(0, len(parts) - 2))
