@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratum.lake import Lake
 from stratum.operators.quality import rules_from_table
-from stratum.plans.concurrent import run_all
+from stratum.concurrent import run_all
 from stratum.plans.gold import gold_lookups, gold_titles
 from stratum.plans.lookups import gold_name_for, manifest_copy, pairs_of, promote_datasets
 from stratum.plans.silver import refresh_silver_titles

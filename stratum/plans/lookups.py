@@ -9,11 +9,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.lake import Lake
-from stratum.plans.concurrent import run_all
+from stratum.concurrent import run_all
 from stratum.sinks.csv import csv_sink_quoted
 from stratum.sinks.tables import table_append
 from stratum.sources.csv import csv_scan_infer, csv_text_scan
 from stratum.sources.remote import fetch_to_staging
+from stratum.sources.split_csv import csv_multiline_scan
 
 
 def require_landed(spark: SparkSession, folder: str) -> None:
@@ -42,8 +43,8 @@ def manifest_copy(
     Files are fetched on the executors into shared staging (retry-safe), then each is rewritten into
     ``bronze/<folder_name>`` with its columns as delivered: no mapping, conversion, trimming or
     truncation. The rewrites of different files run concurrently. A second copy replaces the folders.
-    With ``landing_folder`` the copy first checks that a file has landed there. ``multiline=False`` lets
-    Spark split large files when no value holds a line break. Bronze files hold ``records_per_file`` rows at
+    With ``landing_folder`` the copy first checks that a file has landed there. Many tasks read a large file,
+    also if its values hold line breaks; ``multiline=False`` saves the extra passes when none does. Bronze files hold ``records_per_file`` rows at
     most, so a large lookup is promoted by many tasks. Returns folder name -> bronze path.
     """
     if landing_folder is not None:
@@ -55,7 +56,8 @@ def manifest_copy(
     def copy(folder: str, file_name: str):
         def run() -> str:
             target = lake.bronze(folder)
-            rows = csv_text_scan(spark, staged[file_name], multiline=multiline, keep_empty_strings=True)
+            scan = csv_multiline_scan if multiline else csv_text_scan
+            rows = scan(spark, staged[file_name], keep_empty_strings=True)
             csv_sink_quoted(rows, target, mode="overwrite", maxRecordsPerFile=records_per_file)
             return target
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.concurrent import run_all
 from stratum.sources.csv import csv_text_scan
 
 _FETCHED = "file_name string, staged string, bytes long"
@@ -88,13 +90,18 @@ def remote_csv_source(
 ) -> DataFrame:
     """Fetch the manifest's CSV files and read them by header, every column as text.
 
-    The result carries the manifest's columns (joined on the file name) before the file's own columns.
-    Files with different headers are read one by one and must share column names to be combined.
+    The result carries the manifest's columns (joined on the file name) before the file's own columns. Files
+    may differ in their headers: each is read by its own, and a column that a file lacks is NULL in its rows.
     """
-    staged = fetch_to_staging(manifest, base_uri, staging, name_col)
-    rows = csv_text_scan(spark, [p for _, p in staged], multiline=multiline).withColumn(
-        "__file", F.col("_metadata.file_name")
-    )
+    staged = [path for _, path in fetch_to_staging(manifest, base_uri, staging, name_col)]
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path, columns in zip(staged, run_all([lambda p=p: csv_text_scan(spark, p, multiline=multiline).columns for p in staged])):
+        by_header.setdefault(tuple(columns), []).append(path)
+    parts = [
+        csv_text_scan(spark, paths, multiline=multiline).withColumn("__file", F.col("_metadata.file_name"))
+        for paths in by_header.values()
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     # the manifest lists files, not data: a bounded broadcast
     return (
         rows.join(F.broadcast(manifest.withColumnRenamed(name_col, "__file")), "__file")

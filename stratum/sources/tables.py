@@ -44,5 +44,5 @@ def table_stream_source(
 
 
 def named_stream_source(spark: SparkSession, name: str) -> DataFrame:
-    """Stream from a published table or a streaming view by its name."""
-    return spark.readStream.table(name)
+    """Stream from a published table or a streaming view by its name, however old a table's files are."""
+    return spark.readStream.option("maxFileAge", ANY_AGE).table(name)

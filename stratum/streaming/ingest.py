@@ -6,7 +6,8 @@ schema is stored beside the checkpoint and reused after a restart.
 
 Files whose header differs from the stored one are not landed in bronze: binding their columns by
 position would swap values. Their rows are set aside in quarantine instead, each value taken from the
-column its own header names, together with the header and file name, so they can be inspected and replayed.
+column its own header names, together with the header and file name, so they can be inspected and, once
+reviewed, released into bronze.
 
 One streaming query parses every file once and appends to a landing table partitioned by
 ``landing_status``: the ``accepted`` partition is bronze, the ``rejected`` partition is quarantine. The
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stratum.sources.csv import csv_stream_source, csv_text_scan, header_columns, stored_schema, text_schema
+from stratum.sources.csv import csv_stream_source, header_columns, stored_schema, text_schema
+from stratum.sources.tables import table_exists
 from stratum.streaming.sinks import CATCH_UP, await_all, stream_path_sink
 
 _FILE = "__landed_file"
@@ -39,6 +41,11 @@ class IngestPaths:
     landed: str       # landing table: bronze (accepted) and quarantine (rejected) partitions
     state: str        # stored schema and checkpoint
 
+    @property
+    def released(self) -> str:
+        """List of files released from quarantine."""
+        return f"{self.state}/released"
+
 
 def first_header(landing_log: DataFrame, dataset: str) -> str:
     """Header of the dataset's earliest-landed file (ties: smallest file id). One value to the driver."""
@@ -117,54 +124,63 @@ def start_ingest(
     )
 
 
-def oldest_file_schema(spark: SparkSession, folder: str, multiline: bool = True) -> StructType:
-    """Text columns named by the header of the folder's oldest file (ties: smallest path)."""
-    age = F.struct("modificationTime", "path")
-    oldest = spark.read.format("binaryFile").load(folder).agg(F.min_by("path", age)).first()[0]
-    if oldest is None:
-        raise FileNotFoundError(f"no file has landed in {folder} yet")
-    return text_schema(csv_text_scan(spark, oldest, multiline=multiline).columns)
-
-
-def ingest_folder(
-    spark: SparkSession,
-    paths: IngestPaths,
-    multiline: bool = True,
-    max_files_per_trigger: int | None = None,
-    timeout_s: float | None = None,
-) -> DataFrame:
-    """Land what is new in a folder that has no landing log; returns all landed rows with their ``file_name``.
-
-    The oldest file's header becomes the stored schema of all runs. Without a log there is nothing to re-bind
-    a differing file by, so one with another header fails the run and no row of its micro-batch lands.
-    """
-    schema = stored_schema(spark, paths.state, lambda: oldest_file_schema(spark, paths.raw, multiline))
-    rows = csv_stream_source(
-        spark, paths.raw, schema, multiline=multiline, keep_empty_strings=True,
-        max_files_per_trigger=max_files_per_trigger, enforceSchema=False,
-    ).withColumn("file_name", F.col("_metadata.file_name"))
-    await_all([stream_path_sink(rows, paths.landed, f"{paths.state}/landing")], timeout_s)
-    return spark.read.parquet(paths.landed)
-
-
-def _landed(spark: SparkSession, paths: IngestPaths, status: str) -> DataFrame:
-    return spark.read.parquet(paths.landed).where(F.col(LANDING_STATUS) == status)
+def _landed(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """All landed rows; those of released files count as accepted."""
+    rows = spark.read.parquet(paths.landed)
+    if not table_exists(spark, paths.released):
+        return rows
+    # one row for each reviewed file
+    released = spark.read.parquet(paths.released).select("file_name", F.lit(ACCEPTED).alias("_now")).distinct()
+    return rows.join(released, "file_name", "left").withColumn(LANDING_STATUS, F.coalesce("_now", LANDING_STATUS)).select(rows.columns)
 
 
 def bronze_rows(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """The bronze table: rows of accepted files, stored-schema columns and ``file_id``."""
-    df = _landed(spark, paths, ACCEPTED)
+    """The bronze table: rows of accepted and released files, stored-schema columns and ``file_id``."""
+    df = _landed(spark, paths).where(F.col(LANDING_STATUS) == ACCEPTED)
     return df.select(*[c for c in df.columns if c not in _AUDIT])
 
 
 def quarantined_rows(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """Rows of files whose header differs from the stored one, with that header and the file name."""
-    return _landed(spark, paths, REJECTED).drop(LANDING_STATUS)
+    return _landed(spark, paths).where(F.col(LANDING_STATUS) == REJECTED).drop(LANDING_STATUS)
+
 
+def rejected_files(spark: SparkSession, paths: IngestPaths, landing_log: DataFrame | None = None, dataset: str = "titles") -> DataFrame:
+    """One row per set-aside file: file id, name and the header it was delivered under.
 
-def rejected_files(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """One row per set-aside file: file id, name and the header it was delivered under."""
-    return quarantined_rows(spark, paths).select("file_id", "file_name", "header").distinct()
+    A file that holds only a header leaves no row in quarantine. With ``landing_log`` such files of
+    ``dataset`` are listed too.
+    """
+    found = quarantined_rows(spark, paths).select("file_id", "file_name", "header")
+    if landing_log is not None:
+        stored = ",".join(stored_schema(
+            spark, paths.state, lambda: text_schema(header_columns(first_header(landing_log, dataset)))
+        ).fieldNames())
+        listed = landing_log.where((F.col("dataset") == dataset) & (F.col("header") != stored))
+        if table_exists(spark, paths.released):
+            listed = listed.join(spark.read.parquet(paths.released), "file_name", "left_anti")
+        found = found.union(listed.select("file_id", "file_name", "header"))
+    return found.distinct()
+
+
+def release_files(spark: SparkSession, paths: IngestPaths, reviewed: DataFrame | None = None) -> int:
+    """Move the rows of quarantined files to bronze; returns the number of files.
+
+    ``reviewed`` names the files (``file_name``); by default all are released. Quarantined values already stand
+    under the names of their file's own header, so nothing is rewritten: one append to the list of released
+    files moves all their rows at once. A run that stops before it has moved none, and a repeated run finds
+    nothing left. Files that the landing log doesn't know have no header to go by and stay.
+    """
+    files = quarantined_rows(spark, paths).where("header is not null").select("file_name").distinct()
+    if reviewed is not None:
+        files = files.join(reviewed.select("file_name"), "file_name", "left_semi")
+    files = files.withColumn("released_at", F.current_timestamp()).persist()
+    try:
+        if count := files.count():
+            files.coalesce(1).write.mode("append").parquet(paths.released)
+        return count
+    finally:
+        files.unpersist()
 
 
 def ingest_catch_up(

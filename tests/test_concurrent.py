@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stratum.plans.concurrent import run_all
+from stratum.concurrent import run_all
 
 
 def test_results_keep_task_order():

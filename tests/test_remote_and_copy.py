@@ -11,7 +11,7 @@ import pytest
 from stratum.lake import Lake
 from stratum.plans.lookups import manifest_copy, promote_datasets, require_landed
 from stratum.sinks import csv_sink
-from stratum.sources import csv_text_scan, remote_csv_source, table_scan
+from stratum.sources import split_csv, csv_text_scan, remote_csv_source, table_scan
 
 
 def _publish(spark, base, name, rows, schema):
@@ -49,6 +49,29 @@ def test_remote_fetch_reads_every_file_as_text(spark):
     assert not [f for f in os.listdir(staging) if f.endswith(".partial")]
 
 
+def test_remote_files_with_other_headers_keep_their_columns(spark):
+    base = tempfile.mkdtemp(prefix="stratum-remote-")
+    _publish(spark, base, "catalog_directors.csv", [("1", "Ann")], "show_id string, director string")
+    _publish(spark, base, "catalog_cast.csv", [("Bo", "2", "x")], "director string, show_id string, more string")
+    df = remote_csv_source(spark, _manifest(spark), f"file://{base}", tempfile.mkdtemp(prefix="stratum-staging-"))
+    assert {(r.show_id, r.director, r.more) for r in df.collect()} == {("1", "Ann", None), ("2", "Bo", "x")}
+
+
+def test_large_lookups_are_copied_in_parts(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="stratum-remote-")
+    rows = [(str(i), f'line one of {i}\nline "two", end') for i in range(300)]  # made up
+    for name in ("catalog_directors.csv", "catalog_cast.csv"):
+        _publish(spark, base, name, rows, "show_id string, director string")
+    monkeypatch.setattr(split_csv, "SPLIT_FROM", 1000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    folders = manifest_copy(spark, _manifest(spark), f"file://{base}", Lake(root=tempfile.mkdtemp(prefix="stratum-lake-"), namespace="t_parts"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for folder in folders.values():
+        assert len([f for f in os.listdir(folder) if f.endswith(".csv")]) > 3
+        assert Counter(tuple(r) for r in csv_text_scan(spark, folder, multiline=True).collect()) == Counter(rows)
+
+
 def test_copy_refuses_without_a_landed_file_then_copies_and_promotes(spark):
     base = _remote(spark)
     lake = Lake(root=tempfile.mkdtemp(prefix="stratum-lake-"), namespace="t_copy")

@@ -15,7 +15,7 @@ from stratum.lake import Lake
 from stratum.plans import gold as gold_plan
 from stratum.plans.silver import refresh_silver_titles
 from stratum.sinks import csv_sink, table_append
-from stratum.sources import table_scan
+from stratum.sources import named_stream_source, table_scan
 from stratum.streaming import (
     IngestPaths,
     bronze_rows,
@@ -23,10 +23,12 @@ from stratum.streaming import (
     ingest_continuous,
     ingest_folder,
     quarantined_rows,
+    refused_files,
     rejected_files,
+    release_files,
     start_ingest,
 )
-from stratum.streaming.sinks import await_all
+from stratum.streaming.sinks import await_all, stream_path_sink
 
 TITLES = "show_id string, type string, title string, duration_minutes string, duration_seasons string"
 LOG = "file_id bigint, dataset string, file_name string, landed_at timestamp, header string"
@@ -214,18 +216,75 @@ def test_gold_lookup_resumes_from_a_new_session(spark):
     assert _bag(spark.read.table(names["gold_countries"])) == Counter({("1", "X", 1): 1, ("2", "Z,", 2): 1, ("3", "W", 3): 1})
 
 
-def test_plain_folder_lands_once_and_refuses_another_header(spark):
+def test_plain_folder_lands_once_and_leaves_out_other_headers(spark):
     root = tempfile.mkdtemp(prefix="stratum-ingest-")
     paths = IngestPaths(f"{root}/raw", f"{root}/landed", f"{root}/_state/ingest")
     columns = HEADER.split(",")
     # made-up rows
-    first, second = ("1", "Movie", "Two\nlines", "", None), ("2", None, "B", "2", "3")
+    first, second, third = ("1", "Movie", "Two\nlines", "", None), ("2", None, "B", "2", "3"), ("3", "Movie", "C", "1", "1")
     _deliver(spark, [first], columns, paths.raw, "z.csv")
     assert _bag(ingest_folder(spark, paths)) == Counter([first + ("z.csv",)])
-    _deliver(spark, [second], columns, paths.raw, "a.csv")
-    for _ in range(2):
-        assert _bag(ingest_folder(spark, paths)) == Counter([first + ("z.csv",), second + ("a.csv",)])
+    _deliver(spark, [second], columns, paths.raw, "a (1).csv")
     _deliver(spark, [second], columns[::-1], paths.raw, "b.csv")
+    for name, header in (("c.csv", HEADER.upper()), ("d.csv", f"{HEADER},more")):
+        with open(f"{paths.raw}/{name}", "w") as out:
+            out.write(f"{header}\n2,,B,2,3\n")
+    for _ in range(2):
+        assert _bag(ingest_folder(spark, paths)) == Counter([first + ("z.csv",), second + ("a (1).csv",)])
+    assert {r["file_name"] for r in refused_files(spark, paths).collect()} == {"b.csv", "c.csv", "d.csv"}
+    _deliver(spark, [third], columns, paths.raw, "e.csv")
+    os.utime(f"{paths.raw}/e.csv", (0, 0))
+    assert ingest_folder(spark, paths).count() == 3
+
+
+def test_repeated_batch_of_a_plain_folder_lands_once(spark):
+    root = tempfile.mkdtemp(prefix="stratum-ingest-")
+    paths = IngestPaths(f"{root}/raw", f"{root}/landed", f"{root}/_state/ingest")
+    columns = HEADER.split(",")
+    row = ("1", "Movie", "A", "1", None)  # made up
+    _deliver(spark, [row], columns, paths.raw, "a.csv")
+    ingest_folder(spark, paths)
+    _deliver(spark, [row], columns, paths.raw, "b.csv")
+    os.rename(f"{paths.state}/files", f"{paths.state}/away")
+    open(f"{paths.state}/files", "w").close()  # the rows are written, but the list can't be
     with pytest.raises(StreamingQueryException):
         ingest_folder(spark, paths)
-    assert spark.read.parquet(paths.landed).count() == 2
+    os.remove(f"{paths.state}/files")
+    os.rename(f"{paths.state}/away", f"{paths.state}/files")
+    assert _bag(ingest_folder(spark, paths)) == Counter([row + ("a.csv",), row + ("b.csv",)])
+
+
+def test_released_files_move_to_bronze_once(spark):
+    root = tempfile.mkdtemp(prefix="stratum-ingest-")
+    paths = IngestPaths(f"{root}/raw", f"{root}/landed", f"{root}/_state/ingest")
+    columns, reordered = HEADER.split(","), HEADER.split(",")[::-1]
+    names = [("t1.csv", HEADER), ("t2.csv", ",".join(reordered)), ("t3.csv", HEADER.upper()), ("t4.csv", ",".join(reordered))]
+    log = spark.createDataFrame([(i, "titles", n, datetime(2024, 1, i), h) for i, (n, h) in enumerate(names, 1)], LOG)
+    rows = [(str(i), "Movie", "made up", "90", None) for i in range(4)]
+    _deliver(spark, [rows[0]], columns, paths.raw, "t1.csv")
+    _deliver(spark, [rows[1]], reordered, paths.raw, "t2.csv")
+    ingest_catch_up(spark, paths, log, "titles")
+    # a file with only a header has no rows in quarantine, but the landing log knows it
+    assert {r["file_name"] for r in rejected_files(spark, paths, log).collect()} == {"t2.csv", "t3.csv", "t4.csv"}
+    assert release_files(spark, paths, spark.createDataFrame([("t9.csv",)], "file_name string")) == 0
+    assert release_files(spark, paths) == 1
+    assert release_files(spark, paths) == 0
+    assert quarantined_rows(spark, paths).count() == 0
+    bronze = _bag(bronze_rows(spark, paths))
+    assert bronze == Counter([rows[0] + (1,), rows[1] + (2,)])
+    ingest_catch_up(spark, paths, log, "titles")
+    assert _bag(bronze_rows(spark, paths)) == bronze
+
+
+def test_named_table_stream_reads_old_files(spark):
+    lake = _lake(spark, "old_files")
+    lake.ensure_namespace(spark)
+    location, name = lake.gold("plain"), lake.table("plain")
+    spark.range(2).write.parquet(location)
+    for part in os.listdir(location):
+        if part.startswith("part"):
+            os.utime(f"{location}/{part}", (0, 0))
+            break
+    spark.sql(f"CREATE TABLE {name} (id BIGINT) USING parquet LOCATION '{location}'")
+    await_all([stream_path_sink(named_stream_source(spark, name), lake.layer("copy"), lake.state("copy"))])
+    assert spark.read.parquet(lake.layer("copy")).count() == 2
