@@ -14,7 +14,15 @@ from stratum.llm.tables import SKETCH_BITS, left_join_few, stored
 
 DEPTH = 3  #: leading tokens on the way to a leaf
 SHORT = 5  #: lines with fewer tokens have no variable fields
+BROADCAST_BYTES = 32 << 20  #: size up to which the list of dropped lines goes to all tasks
 _DIGIT = re.compile("[0-9]")
+#: Ends of statements and blocks, rules without a word, and single keywords: in code they recur without being copied.
+_CODE = re.compile(r".*[;{}]\s*|\W*|\s*[a-z]+\s*")
+
+
+def tokens_of(line: str) -> list[str]:
+    """Tokens of a line that may be boilerplate. Blank lines and lines of code have none."""
+    return [] if _CODE.fullmatch(line) else line.split()
 
 
 def leaf_key(tokens: list[str]) -> int:
@@ -40,7 +48,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, copy_share: float =
     constant. Of several recurring templates the one with the fewest fields counts. The document with the smallest id keeps its
     lines, so no text is lost altogether. If the lines that a document shares with one such keeper make up at
     least ``copy_share`` of the characters of both, it is a copy as a whole: it stays as it is, for document
-    deduplication to judge. Documents with text of their own between recurring lines lose those lines.
+    deduplication to judge. Lines of code that recur by nature, such as closing braces, stay. Documents with text of their own between recurring lines lose those lines.
 
     All rows and columns stay; only ``text`` changes. Lines under ``SHORT`` tokens recur only word for word.
     Null and empty texts stay as they are. Rows equal in id and text count as one document, other rows that share an id as several.
@@ -49,7 +57,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, copy_share: float =
         for batch in batches:
             found = []
             for text in batch["text"]:
-                found += {leaf_key(tokens) for tokens in map(str.split, text.split("\n")) if tokens}
+                found += {leaf_key(tokens) for tokens in map(tokens_of, text.split("\n")) if tokens}
             yield pd.DataFrame({"leaf": np.array(found, np.uint64).view(np.int64)})
 
     rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
@@ -66,7 +74,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, copy_share: float =
             out = []
             for row, doc_id, text in zip(batch["_row"], batch["doc_id"], batch["text"]):
                 for number, line in enumerate(text.split("\n")):
-                    if not (tokens := line.split()):
+                    if not (tokens := tokens_of(line)):
                         continue
                     leaf = leaf_key(tokens)
                     at = leaf % SKETCH_BITS
@@ -119,4 +127,4 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, copy_share: float =
         "recurring-lines",
     )
     kept = F.expr("array_join(filter(split(text, '\\n', -1), (x, i) -> not array_contains(_lines, i)), '\\n')")
-    return left_join_few(rows, dropped, ["_row"]).withColumn("text", F.when(F.col("_lines").isNotNull(), kept).otherwise(F.col("text"))).select(docs.columns)
+    return left_join_few(rows, dropped, ["_row"], BROADCAST_BYTES).withColumn("text", F.when(F.col("_lines").isNotNull(), kept).otherwise(F.col("text"))).select(docs.columns)

@@ -141,6 +141,17 @@ def test_short_documents_lose_the_lines_around_their_own_text(spark):
     assert got == {0: long} | {i: t for i, t in enumerate(own, 1)}
 
 
+def test_code_keeps_its_braces_while_notices_go(spark):
+    names = ["load", "store", "merge", "split", "count", "trim", "pack", "scan"]
+    code = [f"int {n}(struct {n}_args *a)\n{{\n    {n}_all(a->{n});\n    if (!a)\n    {{\n        break;\n    }}\n    return 0;\n}}" for n in names]
+    texts = [f"{c}\nAll rights reserved." for c in code]
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(rows(spark, texts)).collect()}
+    for i, text in enumerate(code):
+        kept = got[i].split("\n")
+        assert [line for line in text.split("\n") if line != "    if (!a)"] == [line for line in kept if line != "    if (!a)" and "rights" not in line]
+        assert ("All rights reserved." in kept) == (i == 0)
+
+
 def test_one_word_of_a_short_line_may_vary(spark):
     rng = random.Random(10)
     own = [words(rng, 30) for _ in range(8)]
