@@ -9,6 +9,7 @@ is associative, so the fragments of a very long text are made in many tasks and
 from __future__ import annotations
 
 import base64
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ AT_ONCE = 1 << 18  #: characters of texts that a task aligns together
 #: What byte-level BPE never merges across: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_CUT = re.compile(r"(?<=\S) ")
+
 Tokens = tuple[list[int], list[int]]  #: ids of tokenizer A, ids of tokenizer B
 
 
@@ -79,16 +82,9 @@ def fragment(a: list[int], b: list[int], a_ends: np.ndarray, b_ends: np.ndarray)
     return Fragment((a[:i], b[:j]), closed, (a[k:], b[m:]))
 
 
-def words(text: str) -> Iterator[str]:
+def words(text: str) -> list[str]:
     """``text``, which begins with a space, cut before spaces that follow something visible: no token crosses these cuts."""
-    held = []
-    for part in text[1:].split(" "):
-        held.append(part)
-        if part and not part[-1].isspace():
-            yield " " + " ".join(held)
-            held = []
-    if held:
-        yield " " + " ".join(held)
+    return [" " + part for part in _CUT.split(text[1:])]
 
 
 class Aligner:
@@ -141,7 +137,7 @@ class Aligner:
         """Groups of each text, joined word by word. None if it is empty or either tokenizer doesn't give back its bytes."""
         if len(self.known) >= CACHED:
             self.known.clear()
-        cut = [list(words(" " + text)) if text else [] for text in texts]
+        cut = [words(" " + text) if text else [] for text in texts]
         new = {word for found in cut for word in found if word not in self.known}
         last = {found[-1] for found in cut if found and found[-1][-1].isspace()} & new
         for together in ([word] for word in last):
