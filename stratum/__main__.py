@@ -13,17 +13,23 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from collections.abc import Callable
 
-from stratum.plans import catalogue
+from stratum.plans import audits, catalogue, shows
+
+
+def _queries() -> dict[str, Callable]:
+    return {
+        name: fn
+        for module in (catalogue, shows, audits)
+        for name, fn in vars(module).items()
+        if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == module.__name__
+        and list(inspect.signature(fn).parameters) == ["spark", "source_dir"]
+    }
 
 
 def query_names() -> list[str]:
-    return sorted(
-        name
-        for name, fn in vars(catalogue).items()
-        if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == catalogue.__name__
-        and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
-    )
+    return sorted(_queries())
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -42,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"stratum {args.name}").getOrCreate()
-    result = getattr(catalogue, args.name)(spark, args.source)
+    result = _queries()[args.name](spark, args.source)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

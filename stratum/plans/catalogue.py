@@ -284,7 +284,7 @@ def gold_lookup_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _titles_for_rules(spark: SparkSession, source_dir: str, rules: dict[str, str]) -> DataFrame:
+def titles_for_rules(spark: SparkSession, source_dir: str, rules: dict[str, str]) -> DataFrame:
     """Flagged silver rows, without the rank when no rule needs it (the rank never changes which rows
     there are). Resolving the rules against the rank-free rows decides: analysis fails on a missing column.
     """
@@ -300,7 +300,7 @@ def gold_rule_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows checked and rows failed per gold table and rule, for one full run."""
     titles_rules = _rules(spark, source_dir, "titles")
     lookup_rules = _rules(spark, source_dir, "lookups")
-    titles = _titles_for_rules(spark, source_dir, titles_rules)
+    titles = titles_for_rules(spark, source_dir, titles_rules)
     parts = [rule_metrics(titles, titles_rules, "gold_titles")] + [
         rule_metrics(_lookup(spark, source_dir, ds), lookup_rules, f"gold_{ds}") for ds in LOOKUPS
     ]

@@ -1,4 +1,4 @@
-"""Analyses of whole shows: versions as they were re-sent, growth, lookups joined to titles and ids that match none.
+"""Analyses of whole shows: versions as they were re-sent, growth, lookups joined to titles, people, ids that match none.
 
 Each function takes (spark, source folder), as in ``stratum.plans.catalogue``. Show ids are compared as exact
 text. Files count in the order of their arrival in the landing log, then their id; files that the log lacks
@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.operators.quality import drop_invalid, rules_from_table
-from stratum.operators.transform import add_constant, encode_category
-from stratum.plans.catalogue import LOOKUPS
-from stratum.plans.silver import TYPE_CODES, build_silver_titles
+from stratum.operators.transform import encode_category
+from stratum.plans.catalogue import LOOKUPS, titles_for_rules
+from stratum.plans.silver import TYPE_CODES
 from stratum.sources.tables import source_table
 
 VALUES = [
@@ -110,11 +110,34 @@ def show_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
     return shows
 
 
+def people_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per person with sorted lists of the shows they directed and appear in.
+
+    Names that differ only in letter case or in outer spaces are one person. Each show of a person is merged to one
+    row before lists are made, so repeated credits don't meet in one task.
+    """
+    credits = [
+        _gold_lookup_rows(spark, source_dir, dataset).select(
+            F.lower(F.trim(LOOKUPS[dataset][1])).alias("person"), "show_id", F.lit(dataset == "directors").alias("as_director")
+        )
+        for dataset in ("directors", "cast")
+    ]
+    shows = credits[0].union(credits[1]).where("person != ''").groupBy("person", "show_id").agg(
+        F.bool_or("as_director").alias("directs"), F.bool_or(~F.col("as_director")).alias("appears")
+    )
+
+    def ids(role: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col(role), F.col("show_id"))))
+
+    return shows.groupBy("person").agg(
+        ids("directs").alias("directed"), ids("appears").alias("appeared_in"), F.count("show_id").alias("shows")
+    )
+
+
 def gold_lookup_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids in the gold lookups that no gold title has, with their number of lookup rows."""
     rules = rules_from_table(source_table(spark, source_dir, "quality_rules"), "titles")
-    silver = add_constant(build_silver_titles(source_table(spark, source_dir, "titles")), "newflag", 1)
-    titles = drop_invalid(silver, rules).select("show_id").distinct()
+    titles = drop_invalid(titles_for_rules(spark, source_dir, rules), rules).select("show_id").distinct()
     ids = [
         _gold_lookup_rows(spark, source_dir, dataset).groupBy("show_id").agg(F.count("*").alias("lookup_rows"))
         .select(F.lit(dataset).alias("dataset"), "show_id", "lookup_rows")

@@ -17,6 +17,7 @@ CASES = {
     "catalogue_growth_by_month": "growth_by_month",
     "show_catalogue": "shows_with_lookups",
     "gold_lookup_orphans": "lookup_ids_without_title",
+    "people_catalogue": "people_with_shows",
 }
 
 
