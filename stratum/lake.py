@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from stratum.sources.tables import DEFAULT_FORMAT
+
 
 def shared_scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
@@ -31,10 +33,11 @@ def shared_scratch_root(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class Lake:
-    """Root URI plus the namespace gold tables are published to."""
+    """Root URI, the namespace gold tables are published to, and the file format of all tables (bronze lookups stay CSV)."""
 
     root: str
     namespace: str = "gold"
+    table_format: str = DEFAULT_FORMAT
 
     def layer(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -66,7 +69,7 @@ class Lake:
         )
 
     @classmethod
-    def for_run(cls, spark: SparkSession, purpose: str) -> "Lake":
+    def for_run(cls, spark: SparkSession, purpose: str, table_format: str = DEFAULT_FORMAT) -> "Lake":
         """A fresh lake below the shared checkpoint folder, with a namespace of its own.
 
         Used by self-contained runs of a job; the folder is left in place because results are read lazily.
@@ -74,4 +77,4 @@ class Lake:
         token = uuid.uuid4().hex[:10]
         slug = re.sub(r"[^0-9A-Za-z_]", "_", purpose)
         root = f"{shared_scratch_root(spark)}/stratum/{slug}-{time.strftime('%Y%m%dT%H%M%S')}-{token}"
-        return cls(root=root, namespace=f"{slug}_{token}")
+        return cls(root=root, namespace=f"{slug}_{token}", table_format=table_format)

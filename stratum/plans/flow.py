@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratum.lake import Lake
 from stratum.operators.quality import rules_from_table
 from stratum.concurrent import run_all
-from stratum.plans.gold import gold_lookups, gold_titles
+from stratum.plans.gold import FINAL, STAGING, gold_lookups, gold_titles
 from stratum.plans.lookups import gold_name_for, manifest_copy, pairs_of, promote_datasets
 from stratum.plans.silver import refresh_silver_titles
+from stratum.sources.tables import table_scan
 from stratum.streaming.ingest import IngestPaths, bronze_rows, ingest_catch_up
 
 TITLES_FOLDER = "titles_landing"
@@ -20,6 +24,7 @@ def titles_ingest_paths(lake: Lake, landing_folder: str = TITLES_FOLDER) -> Inge
         raw=lake.raw(landing_folder),
         landed=lake.bronze("titles"),
         state=lake.state("titles_ingest"),
+        fmt=lake.table_format,
     )
 
 
@@ -52,7 +57,7 @@ def raw_to_gold(
 
     def titles() -> str:
         ingest_catch_up(spark, paths, landing_log, "titles", multiline, max_files_per_trigger, timeout_s)
-        refresh_silver_titles(spark, bronze_rows(spark, paths), silver_titles)
+        refresh_silver_titles(spark, bronze_rows(spark, paths), silver_titles, fmt=lake.table_format)
         return gold_titles(spark, lake, silver_titles, titles_rules, True, timeout_s, max_files_per_trigger)
 
     def lookups() -> None:
@@ -63,3 +68,17 @@ def raw_to_gold(
 
     gold, _ = run_all([titles, lookups])
     return gold
+
+
+def flow_tables(spark: SparkSession, lake: Lake, promotion_pairs: DataFrame) -> DataFrame:
+    """The tables that the flow leaves in ``lake``: ``layer, table_name, table_format, table_rows``."""
+    targets = [target for _, target in pairs_of(promotion_pairs)]
+    tables = {("bronze", "titles"): bronze_rows(spark, titles_ingest_paths(lake))}
+    tables |= {("silver", name): table_scan(spark, lake.silver(name), lake.table_format) for name in ["titles", *targets]}
+    tables |= {("gold", name): spark.read.table(lake.table(name)) for name in [STAGING, FINAL, *map(gold_name_for, targets)]}
+    return reduce(DataFrame.unionByName, [
+        rows.agg(F.count("*").alias("table_rows")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.lit(lake.table_format).alias("table_format"), "table_rows"
+        )
+        for (layer, name), rows in tables.items()
+    ])

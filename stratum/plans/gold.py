@@ -55,7 +55,7 @@ def _target(spark: SparkSession, lake: Lake, table: str, sdf: DataFrame, full_re
         rows_frame(spark, [(version,)], "value string").write.mode("append").text(versions)
     location = lake.gold(f"{table}/{version}")
     if not (_location(spark, name) or "").rstrip("/").endswith(version):
-        replace_table_location(spark, name, schema_ddl(sdf), location)
+        replace_table_location(spark, name, schema_ddl(sdf), location, lake.table_format)
     return location, lake.state(f"{table}/{version}")
 
 
@@ -75,7 +75,7 @@ def publish(
     """Stream ``sdf`` into the named gold table, one checkpoint per table."""
     lake.ensure_namespace(spark)
     location, checkpoint = _target(spark, lake, table, sdf, full_refresh)
-    return stream_table_sink(sdf, lake.table(table), checkpoint, location, trigger)
+    return stream_table_sink(sdf, lake.table(table), checkpoint, location, trigger, lake.table_format)
 
 
 def rule_metrics_path(lake: Lake) -> str:
@@ -119,6 +119,7 @@ def record_rule_metrics(
             spark, rows, "run_id string, target string, rule_name string, rows_checked bigint, rows_failed bigint"
         ).withColumn("recorded_at", F.current_timestamp()),
         rule_metrics_path(lake),
+        lake.table_format,
     )
 
 
@@ -140,7 +141,7 @@ def gold_lookups(
     queries = {
         target: publish(
             spark, lake, target,
-            _validated(table_stream_source(spark, path, max_files_per_trigger=max_files_per_trigger), rules, target),
+            _validated(table_stream_source(spark, path, lake.table_format, max_files_per_trigger=max_files_per_trigger), rules, target),
             trigger=trigger,
         )
         for target, path in silver_paths.items()
@@ -160,7 +161,7 @@ def gold_titles_staging(
     max_files_per_trigger: int | None = None,
 ) -> str:
     """Unfiltered incremental copy of silver titles; NULL and empty ids are kept."""
-    source = table_stream_source(spark, silver_path, max_files_per_trigger=max_files_per_trigger)
+    source = table_stream_source(spark, silver_path, lake.table_format, max_files_per_trigger=max_files_per_trigger)
     await_all([publish(spark, lake, STAGING, source, full_refresh)], timeout_s)
     return lake.table(STAGING)
 

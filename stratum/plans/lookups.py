@@ -86,7 +86,7 @@ def promote_datasets(
     def promote(source: str, target: str):
         def run() -> str:
             rows = csv_scan_infer(spark, lake.bronze(source), multiline=multiline)
-            table_append(rows, lake.silver(target))
+            table_append(rows, lake.silver(target), lake.table_format)
             return lake.silver(target)
 
         return run

@@ -8,7 +8,7 @@ from stratum.operators.rank import dense_rank_global
 from stratum.operators.transform import cast_int_lenient, encode_category, fill_nulls, split_element
 from stratum.operators.views import session_view, shared_view
 from stratum.sinks.tables import table_overwrite
-from stratum.sources.tables import table_scan
+from stratum.sources.tables import DEFAULT_FORMAT, table_scan
 
 # Defaults for missing durations, whatever the title's type: a film gets 1 season, a series 0 minutes.
 DURATION_DEFAULTS = {"duration_minutes": "0", "duration_seasons": "1"}
@@ -42,13 +42,14 @@ def refresh_silver_titles(
     silver_path: str,
     view: str = SILVER_VIEW,
     shared: str | None = SILVER_VIEW,
+    fmt: str = DEFAULT_FORMAT,
 ) -> DataFrame:
     """Replace every row of the silver titles table, then register it as a session and a shared view.
 
     Views are defined over the stored table, so queries through them read files instead of rebuilding.
     """
-    table_overwrite(build_silver_titles(bronze), silver_path)
-    silver = table_scan(spark, silver_path)
+    table_overwrite(build_silver_titles(bronze), silver_path, fmt)
+    silver = table_scan(spark, silver_path, fmt)
     if view:
         session_view(silver, view)
     if shared:

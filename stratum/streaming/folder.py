@@ -71,7 +71,7 @@ def ingest_folder(
         files = records.where("record_number = 0").select("file_name", header.alias("header")).withColumn("accepted", F.col("header") == F.lit(names))
         attempt = f"{paths.landed}/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
         rows = records.where("record_number > 0").join(files.where("accepted").select("file_name"), "file_name", "left_semi")
-        parsed(rows, schema, keep_empty_strings).select("fields.*", "file_name").write.parquet(attempt)
+        parsed(rows, schema, keep_empty_strings).select("fields.*", "file_name").write.format(paths.fmt).save(attempt)
         files.select("*", F.lit(batch_id).alias("batch"), F.lit(attempt).alias("rows")).coalesce(1).write.mode("append").parquet(_files(paths))
 
     source = spark.readStream.format("binaryFile").schema(_LISTED_FILE).option("maxFileAge", ANY_AGE)
@@ -88,7 +88,7 @@ def folder_rows(spark: SparkSession, paths: IngestPaths, schema: StructType) ->
     if not table_exists(spark, _files(paths)):
         return spark.createDataFrame([], columns)
     batches = [r["rows"] for r in spark.read.parquet(_files(paths)).select("rows").distinct().collect()]
-    return spark.read.schema(columns).parquet(*batches)
+    return spark.read.schema(columns).format(paths.fmt).load(batches)
 
 
 def refused_files(spark: SparkSession, paths: IngestPaths) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stratum.sources.csv import csv_stream_source, header_columns, stored_schema, text_schema
-from stratum.sources.tables import table_exists
+from stratum.sources.tables import DEFAULT_FORMAT, table_exists, table_scan
 from stratum.streaming.sinks import CATCH_UP, await_all, stream_path_sink
 
 _FILE = "__landed_file"
@@ -40,6 +40,7 @@ class IngestPaths:
     raw: str          # landing folder the delivered files appear in
     landed: str       # landing table: bronze (accepted) and quarantine (rejected) partitions
     state: str        # stored schema and checkpoint
+    fmt: str = DEFAULT_FORMAT  # file format of the landing table
 
     @property
     def released(self) -> str:
@@ -120,13 +121,13 @@ def start_ingest(
     rows = landed_rows(spark, paths.raw, schema, landing_log, dataset, multiline, max_files_per_trigger)
     status = F.when(accepted, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias(LANDING_STATUS)
     return stream_path_sink(
-        rows.select("*", status), paths.landed, f"{paths.state}/landing", trigger, partition_by=[LANDING_STATUS]
+        rows.select("*", status), paths.landed, f"{paths.state}/landing", trigger, paths.fmt, partition_by=[LANDING_STATUS]
     )
 
 
 def _landed(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """All landed rows; those of released files count as accepted."""
-    rows = spark.read.parquet(paths.landed)
+    rows = table_scan(spark, paths.landed, paths.fmt)
     if not table_exists(spark, paths.released):
         return rows
     # one row for each reviewed file

@@ -57,7 +57,7 @@ def stream_table_sink(
     """Materialize a stream as the named table ``name`` (``namespace.table``), creating it if missing."""
     ensure_table(sdf.sparkSession, name, schema_ddl(sdf), location, fmt)
     return (
-        sdf.writeStream.option("checkpointLocation", checkpoint)
+        sdf.writeStream.format(fmt).option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(**(trigger or CATCH_UP))
         .toTable(name)

@@ -60,7 +60,7 @@ def update_duration_counts(
         counts.write.parquet(folder)
         session.range(1).select(F.lit(batch_id).alias("batch"), F.lit(folder).alias("folder")).write.mode("append").parquet(_versions(paths))
 
-    landed = table_stream_source(spark, paths.landed, max_files_per_trigger=max_files_per_trigger)
+    landed = table_stream_source(spark, paths.landed, paths.fmt, max_files_per_trigger=max_files_per_trigger)
     stream = landed.writeStream.foreachBatch(add).option("checkpointLocation", f"{paths.state}/duration_counts/stream")
     await_all([stream.trigger(**CATCH_UP).start()], timeout_s)
 
