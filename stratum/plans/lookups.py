@@ -12,6 +12,7 @@ from stratum.lake import Lake
 from stratum.concurrent import run_all
 from stratum.sinks.csv import csv_sink_quoted
 from stratum.sinks.tables import table_append
+from stratum.sinks.widening import append_widening, widened_table
 from stratum.sources.csv import csv_scan_infer, csv_text_scan
 from stratum.sources.remote import fetch_to_staging
 from stratum.sources.split_csv import csv_multiline_scan
@@ -72,9 +73,13 @@ def promote_datasets(
     pairs: Iterable[tuple[str, str]],
     lake: Lake,
     multiline: bool = True,
+    widen: bool = False,
 ) -> dict[str, str]:
     """Append each bronze CSV folder to its silver table, inferring column types on every run.
 
+    A folder whose types differ from the table's is refused. With ``widen`` it lands too: the table then stores text,
+    and ``promoted_table`` reads it with types that fit all promotions.
+
     Takes one (source folder, target folder) pair or many; each pair is one distributed read and write,
     and pairs run concurrently (two pairs must not share a target). Re-running appends the whole folder
     again. Returns target -> path.
@@ -85,8 +90,12 @@ def promote_datasets(
 
     def promote(source: str, target: str):
         def run() -> str:
-            rows = csv_scan_infer(spark, lake.bronze(source), multiline=multiline)
-            table_append(rows, lake.silver(target), lake.table_format)
+            if widen:
+                rows = csv_text_scan(spark, lake.bronze(source), multiline=multiline)
+                append_widening(rows, lake.silver(target), _types(lake, target), lake.table_format)
+            else:
+                rows = csv_scan_infer(spark, lake.bronze(source), multiline=multiline)
+                table_append(rows, lake.silver(target), lake.table_format)
             return lake.silver(target)
 
         return run
@@ -95,6 +104,15 @@ def promote_datasets(
     return {t: p for (_, t), p in zip(pairs, paths)}
 
 
+def _types(lake: Lake, target: str) -> str:
+    return lake.state(f"types/{target}")
+
+
+def promoted_table(spark: SparkSession, lake: Lake, target: str) -> DataFrame:
+    """A silver lookup promoted with ``widen``, in the narrowest types that fit everything it holds."""
+    return widened_table(spark, lake.silver(target), _types(lake, target), lake.table_format)
+
+
 def pairs_of(pairs_df: DataFrame, source_col: str = "sourcefolder", target_col: str = "targetfolder") -> list[tuple[str, str]]:
     """The (source, target) records of a promotion manifest (configuration, a handful of rows)."""
     return [(r[source_col], r[target_col]) for r in pairs_df.select(source_col, target_col).collect()]
