@@ -262,16 +262,21 @@ def aligned_documents(
     is_long = F.octet_length("text") > range_bytes
     kept = stored(rows.where(is_long).withColumn("row", F.monotonically_increasing_id()), "long-texts")
     joined = stored(kept.select("row", "doc_id").join(align_long(kept.select("row", "text"), files, range_bytes), "row"), "long-aligned")
-    texts = rows.where(~is_long).select("doc_id", "text", F.lit(None).cast("string").alias("groups")).union(
-        joined.select("doc_id", F.lit(None).cast("string"), "groups")
-    )
+    kind = docs.schema[id_col].dataType.simpleString()
+
+    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sizes = np.cumsum(batch["text"].str.len()) // AT_ONCE
+            for _, some in batch.groupby(sizes):
+                found = aligner(*files).groups(some["text"].tolist())
+                yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy(), "groups": [groups or None for groups in found]})
+
+    # alignment takes most of the time, so its result is kept for both passes below
+    short = rows.where(~is_long).mapInPandas(align, f"doc_id {kind}, groups string")
+    aligned = stored(short.union(joined.select("doc_id", "groups")), "aligned")
 
     def groups_of(batch: pd.DataFrame) -> Iterator[list[str] | None]:
-        sizes = np.cumsum([len(text or "") for text in batch["text"]]) // AT_ONCE
-        for _, some in batch.groupby(sizes):
-            found = aligner(*files).groups([text or "" for text in some["text"]])
-            for groups, done in zip(found, some["groups"]):
-                yield (done or groups).split(";") if done or groups else None
+        return (groups.split(";") if groups else None for groups in batch["groups"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         links = lru_cache(CACHED)(lambda group: aligner(*files).links(group)[2])
@@ -281,7 +286,7 @@ def aligned_documents(
                 counts.update({pair for group in set(groups or ()) for pair in links(group)})
             yield pd.DataFrame({"pair": np.fromiter(counts, np.int64), "docs": np.fromiter(counts.values(), np.int64)})
 
-    pairs = stored(texts.mapInPandas(count, "pair bigint, docs bigint").groupBy("pair").agg(F.sum("docs").alias("docs")), "token-pairs")
+    pairs = stored(aligned.select("groups").mapInPandas(count, "pair bigint, docs bigint").groupBy("pair").agg(F.sum("docs").alias("docs")), "token-pairs")
     most = F.max("docs").over(Window.partitionBy(F.shiftright("pair", 32)))
     counted = stored(pairs.withColumn("best", F.col("docs") == most), "token-pairs")
     common = counted.orderBy(F.desc("docs"), "pair").limit(common_pairs).toArrow().sort_by("pair")
@@ -315,12 +320,11 @@ def aligned_documents(
             yield pd.DataFrame(out, columns=["doc_id", "groups", "n_groups", "n_a", "n_b", "n_links", "n_best", "count_sum", "rare"])
 
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    kind = docs.schema[id_col].dataType.simpleString()
     schema = f"doc_id {kind}, groups string, n_groups bigint, n_a bigint, n_b bigint, n_links bigint, n_best bigint, count_sum bigint, rare array<bigint>"
-    measured = texts.mapInPandas(measure, schema)
+    measured = aligned.mapInPandas(measure, schema)
     if len(table[0]) < common_pairs:
         return measured.select("doc_id", "groups", *numbers)
-    measured = stored(measured.withColumn("row", F.monotonically_increasing_id()), "aligned")
+    measured = stored(measured.withColumn("row", F.monotonically_increasing_id()), "measured")
     looked_up = (
         measured.select("row", F.explode("rare").alias("pair")).join(counted, "pair").groupBy("row")
         .agg(F.count_if("best").alias("more_best"), F.sum("docs").alias("more_docs"))
