@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,33 +30,112 @@ def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     paths = [path] if isinstance(path, str) else path
     return spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
-        (quotes % 2 == 1).alias("flips"), F.col("value").isin("", "\r").alias("blank"), "value",
+        (F.contains("value", F.lit('"')) & (quotes % 2 == 1)).alias("flips"), F.col("value").isin("", "\r").alias("blank"), "value",
     )
 
 
-def _sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row for each run of lines of a part: several for a part that comes in several batches, in order."""
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
+    """The lines of a batch, cut where another part begins; each run with its file and part."""
+    if not batch.num_rows:
+        return
+    file, part = batch["file"], batch["part"]
+    other = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(part[1:], part[:-1]))
+    cuts = [0, *(np.flatnonzero(other) + 1).tolist(), batch.num_rows]
+    for start, end in zip(cuts, cuts[1:]):
+        yield (file[start].as_py(), part[start].as_py()), batch.slice(start, end - start)
+
+
+def _inside(lines: pa.RecordBatch, inside: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each line whether it begins inside a value, whether it ends inside one, and whether a record begins with it."""
+    flips, blank = (lines[c].to_numpy(zero_copy_only=False).astype(bool) for c in ("flips", "blank"))
+    after = np.logical_xor.accumulate(flips) ^ inside
+    before = after ^ flips
+    return before, after, ~before & ~blank
+
+
+def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each part: whether it flips, and the records that begin in it if it begins outside or inside a value."""
+    sums: dict[tuple[str, int], tuple[bool, int, int]] = {}
     for batch in batches:
-        for (file, part), lines in batch.groupby(["file", "part"], sort=False):
-            flipped = lines["flips"].cumsum().shift(fill_value=0) % 2 == 1
-            row = (file, part, lines["flips"].sum() % 2 == 1, (~flipped & ~lines["blank"]).sum(), (flipped & ~lines["blank"]).sum())
-            yield pd.DataFrame([row], columns=["file", "part", "flips", "outside", "inside"])
+        for key, lines in _runs(batch):
+            flips, *begun = sums.get(key, (False, 0, 0))
+            _, after, outside = _inside(lines, flips)
+            _, _, inside = _inside(lines, not flips)
+            sums[key] = bool(after[-1]), begun[0] + int(outside.sum()), begun[1] + int(inside.sum())
+    rows = [(*key, *found) for key, found in sums.items()]
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names=["file", "part", "flips", "outside", "inside"])
 
 
 def _beginnings(lines: DataFrame) -> dict[tuple[str, int], tuple[bool, int]]:
     """Whether each part begins inside a value, and the number of its first record. One entry for each part of the files."""
-    sums = lines.select("file", "part", "flips", "blank").mapInPandas(_sum_up, _SUMS)
-    runs = sums.withColumn("at", F.monotonically_increasing_id()).collect()
     found, before, inside, number = {}, None, False, 0
-    for r in sorted(runs, key=lambda r: (r["file"], r["part"], r["at"])):
+    for r in sorted(lines.select("file", "part", "flips", "blank").mapInArrow(_sum_up, _SUMS).collect()):
         if r["file"] != before:
             before, inside, number = r["file"], False, 0
-        found.setdefault((r["file"], r["part"]), (inside, number))
+        found[r["file"], r["part"]] = inside, number
         number += r["inside"] if inside else r["outside"]
         inside ^= r["flips"]
     return found
 
 
+def _put_together(beginnings: dict[tuple[str, int], tuple[bool, int]], cut: bool, headers: bool):
+    """Records of lines: those that lie in one part, or with ``cut`` the pieces of the others; with ``headers`` only number 0."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, inside, number, goes_on, held = None, False, 0, False, []
+
+        def rows(files, parts, numbers, records) -> pa.RecordBatch:
+            found = pa.RecordBatch.from_arrays(
+                [pa.array(files, pa.string()), pa.array(parts, pa.int64()), pa.array(numbers, pa.int64()), pa.array(records, pa.string())],
+                names=["file", "part", "record_number", "record"],
+            )
+            return found.filter(pc.equal(found["record_number"], 0)) if headers else found
+
+        for batch in batches:
+            for key, lines in _runs(batch):
+                pieces = []
+                if key != at:
+                    if held and cut:
+                        pieces.append((*at, number, "\n".join(held)))
+                    at, held = key, []
+                    inside, number = beginnings[key]
+                    number, goes_on = number - 1, inside
+                before, after, begins = _inside(lines, inside)
+                numbers = number + np.cumsum(begins)
+                if not cut:
+                    whole = lines.filter(pa.array(begins & ~after))
+                    yield rows(whole["file"], whole["part"], numbers[begins & ~after], whole["value"])
+                # only records of several lines are put together line by line
+                several = np.flatnonzero(before | after)
+                texts = lines["value"].take(pa.array(several)).to_pylist()
+                for text, record, open_still in zip(texts, numbers[several].tolist(), after[several].tolist()):
+                    held.append(text)
+                    if not open_still:
+                        if goes_on == cut:
+                            pieces.append((*key, record, "\n".join(held)))
+                        goes_on, held = False, []
+                if pieces:
+                    yield rows(*zip(*pieces))
+                inside, number = bool(after[-1]), int(numbers[-1])
+        if held and cut:
+            yield rows(*zip((*at, number, "\n".join(held))))
+
+    return run
+
+
+def _records(lines: DataFrame, beginnings: dict[tuple[str, int], tuple[bool, int]], headers: bool = False) -> DataFrame:
+    schema = "file string, part bigint, record_number bigint, record string"
+    whole = lines.mapInArrow(_put_together(beginnings, False, headers), schema).drop("part")
+    if not any(inside for inside, _ in beginnings.values()):
+        return whole
+    pieces = F.array_sort(F.collect_list(F.struct("part", "record")))
+    joined = lines.mapInArrow(_put_together(beginnings, True, headers), schema).groupBy("file", "record_number").agg(
+        F.array_join(F.transform(pieces, lambda p: p["record"]), "\n").alias("record")
+    )
+    return whole.union(joined)
+
+
 def csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``file, record_number, record`` of every CSV record, as text. The header has number 0.
 
@@ -63,46 +144,14 @@ def csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     in all passes over the files; if the number of cores changes meanwhile, the read fails and can be repeated.
     """
     lines = _lines(spark, path)
-    beginnings = _beginnings(lines)
-
-    def assemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, inside, number, held = None, False, -1, []
+    return _records(lines, _beginnings(lines))
 
-        def piece(goes_on: bool) -> tuple:
-            return (*part, number, "\n".join(held), goes_on or began_before)
 
-        began_before = False
-        for batch in batches:
-            out = []
-            for file, start, flips, blank, value in batch.itertuples(index=False, name=None):
-                if (file, start) != part:
-                    if held:
-                        out.append(piece(inside))
-                    part, held = (file, start), []
-                    inside, number = beginnings[part]
-                    number -= 1
-                    began_before = inside
-                if not inside:
-                    if held:
-                        out.append(piece(False))
-                        began_before, held = False, []
-                    if blank:
-                        continue
-                    number += 1
-                held.append(value)
-                inside ^= flips
-            yield pd.DataFrame(out, columns=["file", "part", "record_number", "record", "cut"])
-        if held:
-            yield pd.DataFrame([piece(inside)], columns=["file", "part", "record_number", "record", "cut"])
-
-    schema = "file string, part bigint, record_number bigint, record string, cut boolean"
-    found = lines.mapInPandas(assemble, schema)
-    whole = found.where("not cut").select("file", "record_number", "record")
-    if not any(inside for inside, _ in beginnings.values()):
-        return whole
-    pieces = F.array_sort(F.collect_list(F.struct("part", "record")))
-    joined = found.where("cut").groupBy("file", "record_number").agg(F.array_join(F.transform(pieces, lambda p: p["record"]), "\n").alias("record"))
-    return whole.union(joined)
+def csv_headers_and_records(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """The headers among ``csv_records``, found without passing on the other records, and all records."""
+    lines = _lines(spark, path)
+    beginnings = _beginnings(lines)
+    return _records(lines, beginnings, headers=True), _records(lines, beginnings)
 
 
 def csv_split_scan(

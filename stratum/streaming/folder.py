@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratum.sources.csv import csv_text_scan, stored_schema, text_schema
-from stratum.sources.split_csv import csv_records, parsed
+from stratum.sources.split_csv import csv_headers_and_records, parsed
 from stratum.sources.tables import ANY_AGE, table_exists
 from stratum.streaming.ingest import IngestPaths
 from stratum.streaming.sinks import CATCH_UP, await_all
@@ -65,14 +65,16 @@ def ingest_folder(
         new = [r["path"] for r in batch.select("path").collect()]  # file names only
         if not new:
             return
+        headers, records = csv_headers_and_records(session, new)
         encoded = F.replace(F.regexp_extract("file", "[^/]*$", 0), F.lit("+"), F.lit("%2B"))
-        records = csv_records(session, new).withColumn("file_name", F.url_decode(encoded))
         header = F.regexp_replace("record", '["\r]', "")
-        files = records.where("record_number = 0").select("file_name", header.alias("header")).withColumn("accepted", F.col("header") == F.lit(names))
+        found = headers.select("file", F.url_decode(encoded).alias("file_name"), header.alias("header")).withColumn("accepted", F.col("header") == F.lit(names))
+        files = session.createDataFrame(found.collect(), found.schema)  # one row for each file
         attempt = f"{paths.landed}/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
-        rows = records.where("record_number > 0").join(files.where("accepted").select("file_name"), "file_name", "left_semi")
+        accepted = F.broadcast(files.where("accepted").select("file", "file_name"))
+        rows = records.where("record_number > 0").join(accepted, "file").drop("file")
         parsed(rows, schema, keep_empty_strings).select("fields.*", "file_name").write.format(paths.fmt).save(attempt)
-        files.select("*", F.lit(batch_id).alias("batch"), F.lit(attempt).alias("rows")).coalesce(1).write.mode("append").parquet(_files(paths))
+        files.drop("file").select("*", F.lit(batch_id).alias("batch"), F.lit(attempt).alias("rows")).coalesce(1).write.mode("append").parquet(_files(paths))
 
     source = spark.readStream.format("binaryFile").schema(_LISTED_FILE).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:

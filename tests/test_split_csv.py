@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from stratum.sources.csv import csv_text_scan
-from stratum.sources.split_csv import csv_split_scan
+from stratum.sources.split_csv import csv_headers_and_records, csv_split_scan
 from tests.support import bag
 
 # made up for the test: values with everything that can confuse a reader that begins in their middle
@@ -69,3 +69,14 @@ def test_values_longer_than_a_part_and_header_only(spark, small_parts):
     assert [tuple(r) for r in csv_split_scan(spark, folder).orderBy("record_number").collect()] == [(1, "1", long), (2, "2", "b")]
     empty, _ = written(0, 5)
     assert csv_split_scan(spark, empty).count() == 0
+
+
+def test_headers_come_without_the_other_records(spark, small_parts):
+    folder, records = written(300, 6)
+    broken = '"id\nof the row",' + '"' + "long name\n" * 200 + '"'  # a header that goes on in the next part
+    with open(os.path.join(folder, "other.csv"), "w") as out:
+        out.write(f"\n{broken}\n1,b\n")
+    headers, found = csv_headers_and_records(spark, folder)
+    names = {r["file"].rsplit("/", 1)[1]: (r["record_number"], r["record"]) for r in headers.collect()}
+    assert names == {"file.csv": (0, "id,text,more"), "other.csv": (0, broken)}
+    assert headers.count() == 2 and found.count() == records + 3
