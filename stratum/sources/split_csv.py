@@ -166,11 +166,24 @@ def csv_split_scan(
     return parsed(csv_records(spark, path).where("record_number > 0"), columns, keep_empty_strings).select("record_number", "fields.*")
 
 
+def _lines_are_records(spark: SparkSession, path: str) -> bool:
+    """Whether every line is a record or blank: no value holds a line break, and lines end alike for every reader."""
+    inner_return = F.instr("value", "\r").between(1, F.char_length("value") - 1)
+    only_spaces = F.col("value").rlike(r"^[\x00-\x20]+\z") & ~F.col("blank")
+    return not _lines(spark, path).agg(F.bool_or(F.col("flips") | inner_return | only_spaces)).first()[0]
+
+
 def csv_multiline_scan(spark: SparkSession, path: str, keep_empty_strings: bool = False) -> DataFrame:
-    """Headed CSV whose values may hold line breaks, as text: in parts if a file is large, else in one task without extra passes."""
+    """Headed CSV whose values may hold line breaks, as text.
+
+    A small file is read in one task. A large one is first searched for line breaks in values: without any, Spark can
+    split it at every line, else records are put together from parts.
+    """
     largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
     if largest <= SPLIT_FROM:
         return csv_text_scan(spark, path, multiline=True, keep_empty_strings=keep_empty_strings)
+    if _lines_are_records(spark, path):
+        return csv_text_scan(spark, path, keep_empty_strings=keep_empty_strings)
     return csv_split_scan(spark, path, keep_empty_strings=keep_empty_strings).drop("record_number")
 
 

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from stratum.sources.csv import csv_text_scan
-from stratum.sources.split_csv import csv_headers_and_records, csv_split_scan
+from stratum.sources.split_csv import csv_headers_and_records, csv_multiline_scan, csv_split_scan
 from tests.support import bag
 
 # made up for the test: values with everything that can confuse a reader that begins in their middle
@@ -80,3 +80,19 @@ def test_headers_come_without_the_other_records(spark, small_parts):
     names = {r["file"].rsplit("/", 1)[1]: (r["record_number"], r["record"]) for r in headers.collect()}
     assert names == {"file.csv": (0, "id,text,more"), "other.csv": (0, broken)}
     assert headers.count() == 2 and found.count() == records + 3
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_files_without_breaks_in_values_are_split_at_lines(spark, small_parts, monkeypatch, end):
+    monkeypatch.setattr("stratum.sources.split_csv.SPLIT_FROM", 0)
+    folder = tempfile.mkdtemp(prefix="stratum-csv-")
+    path = os.path.join(folder, "file.csv")
+    with open(path, "w", newline="") as out:
+        out.write(end.join(["id,text", *(f'{i},"a \\"b\\", {i} "' for i in range(300)), "", "7,", '8,""', ""]))
+    found = csv_multiline_scan(spark, path, keep_empty_strings=True)
+    assert found.rdd.getNumPartitions() > 5
+    assert bag(found.collect()) == bag(csv_text_scan(spark, path, multiline=True, keep_empty_strings=True).collect())
+    with open(path, "a", newline="") as out:
+        out.write(f'9,"two\nlines"{end}   {end}')
+    again = csv_multiline_scan(spark, path, keep_empty_strings=True)
+    assert bag(again.collect()) == bag(csv_text_scan(spark, path, multiline=True, keep_empty_strings=True).collect())
