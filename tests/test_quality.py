@@ -55,7 +55,7 @@ def test_rule_metrics_use_the_rank_only_when_a_rule_reads_it(spark):
     from tests.support import data_dir
 
     src = data_dir("sf0.001")
-    plain = catalogue._titles_for_rules(spark, src, {"r": "show_id IS NOT NULL"})
-    ranked = catalogue._titles_for_rules(spark, src, {"r": "duration_ranking < 3"})
+    plain = catalogue.titles_for_rules(spark, src, {"r": "show_id IS NOT NULL"})
+    ranked = catalogue.titles_for_rules(spark, src, {"r": "duration_ranking < 3"})
     assert "duration_ranking" not in plain.columns and "duration_ranking" in ranked.columns
     assert plain.count() == ranked.count()
