@@ -14,10 +14,12 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
+from itertools import accumulate, chain, groupby
 from operator import add
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from stratum.llm.tables import stored
@@ -27,6 +29,7 @@ FAN_IN = 8  #: ranges joined into the next larger one
 COMMON_PAIRS = 1 << 20  #: token pairs whose counts every task holds
 CACHED = 100_000  #: words or groups that a task remembers
 AT_ONCE = 1 << 18  #: characters of texts that a task aligns together
+ROWS_AT_ONCE = 256  #: rows that a task holds as Python objects
 #: What byte-level BPE never merges across: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -150,6 +153,8 @@ class Aligner:
     def links(self, group: str) -> tuple[int, int, list[int]]:
         """Numbers of A and B tokens in a group, and each pair whose bytes overlap: A's id in the upper half of a word."""
         a, b = ([int(i) for i in ids.split(",")] for ids in group.split("|"))
+        if len(a) == 1 or len(b) == 1:  # one token covers the whole group
+            return len(a), len(b), [i << 32 | j for i in a for j in b]
         a_ends, b_ends = self.ends((a, b))
         pairs, i, j = [], 0, 0
         while i < len(a):
@@ -240,6 +245,15 @@ def align_long(texts: DataFrame, files: tuple[str, str], range_bytes: int) -> Da
     return fragments.select("row", F.when(F.col("ok"), F.concat_ws(";", head, F.nullif("closed", F.lit("")))).alias("groups"))
 
 
+def _few_rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Views of a batch, so that only a few of its texts become Python objects at a time."""
+    return (batch.slice(start, ROWS_AT_ONCE) for start in range(0, batch.num_rows, ROWS_AT_ONCE))
+
+
+def _groups_of(rows: pa.RecordBatch) -> Iterator[list[str] | None]:
+    return (groups.split(";") if groups else None for groups in rows["groups"].to_pylist())
+
+
 def aligned_documents(
     docs: DataFrame, ranks_file: str, model_file: str, id_col: str = "doc_id", text_col: str = "text",
     range_bytes: int = RANGE_BYTES, common_pairs: int = COMMON_PAIRS,
@@ -264,50 +278,53 @@ def aligned_documents(
     joined = stored(kept.select("row", "doc_id").join(align_long(kept.select("row", "text"), files, range_bytes), "row"), "long-aligned")
     kind = docs.schema[id_col].dataType.simpleString()
 
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sizes = np.cumsum(batch["text"].str.len()) // AT_ONCE
-            for _, some in batch.groupby(sizes):
-                found = aligner(*files).groups(some["text"].tolist())
-                yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy(), "groups": [groups or None for groups in found]})
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in chain.from_iterable(map(_few_rows, batches)):
+            texts, start = rows["text"].to_pylist(), 0
+            for _, some in groupby(texts, key=lambda text, sizes=accumulate(map(len, texts)): next(sizes) // AT_ONCE):
+                found = aligner(*files).groups(list(some))
+                groups = pa.array([groups or None for groups in found], pa.string())
+                yield pa.RecordBatch.from_arrays([rows["doc_id"].slice(start, len(found)), groups], names=["doc_id", "groups"])
+                start += len(found)
 
     # alignment takes most of the time, so its result is kept for both passes below
-    short = rows.where(~is_long).mapInPandas(align, f"doc_id {kind}, groups string")
+    short = rows.where(~is_long).mapInArrow(align, f"doc_id {kind}, groups string")
     aligned = stored(short.union(joined.select("doc_id", "groups")), "aligned")
 
-    def groups_of(batch: pd.DataFrame) -> Iterator[list[str] | None]:
-        return (groups.split(";") if groups else None for groups in batch["groups"])
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner(*files).known.clear()  # words are aligned by now
         links = lru_cache(CACHED)(lambda group: aligner(*files).links(group)[2])
         for batch in batches:
             counts = Counter()
-            for groups in groups_of(batch):
+            for groups in chain.from_iterable(map(_groups_of, _few_rows(batch))):
                 counts.update({pair for group in set(groups or ()) for pair in links(group)})
-            yield pd.DataFrame({"pair": np.fromiter(counts, np.int64), "docs": np.fromiter(counts.values(), np.int64)})
+            found = [pa.array(np.fromiter(column, np.int64, len(counts))) for column in (counts.keys(), counts.values())]
+            yield pa.RecordBatch.from_arrays(found, names=["pair", "docs"])
 
-    pairs = stored(aligned.select("groups").mapInPandas(count, "pair bigint, docs bigint").groupBy("pair").agg(F.sum("docs").alias("docs")), "token-pairs")
+    pairs = stored(aligned.select("groups").mapInArrow(count, "pair bigint, docs bigint").groupBy("pair").agg(F.sum("docs").alias("docs")), "token-pairs")
     most = F.max("docs").over(Window.partitionBy(F.shiftright("pair", 32)))
     counted = stored(pairs.withColumn("best", F.col("docs") == most), "token-pairs")
     common = counted.orderBy(F.desc("docs"), "pair").limit(common_pairs).toArrow().sort_by("pair")
     table = [common[c].to_numpy() for c in ("pair", "docs", "best")]
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner(*files).known.clear()
         known, known_docs, known_best = table
+        or_none = np.append(known, -1)  # what a search finds that ends behind the last pair
         sums, rare, places = [], [], {}
 
         def place(group: str) -> int:
             """Where the numbers of a group stand in ``sums``."""
             n_a, n_b, pairs = aligner(*files).links(group)
             at = np.searchsorted(known, pairs)
-            found = np.append(known, -1)[at] == pairs
-            sums.append((n_a, n_b, len(pairs), known_best[at[found]].sum(), known_docs[at[found]].sum()))
+            found = or_none[at] == pairs
+            sums.append((n_a, n_b, len(pairs), int(known_best[at[found]].sum()), int(known_docs[at[found]].sum())))
             rare.append(np.array(pairs)[~found].tolist())
             return len(sums) - 1
 
-        for batch in batches:
+        for rows in chain.from_iterable(map(_few_rows, batches)):
             out = []
-            for doc_id, groups in zip(batch["doc_id"], groups_of(batch)):
+            for groups in _groups_of(rows):
                 if len(places) >= CACHED:
                     sums, rare, places = [], [], {}
                 times = Counter(groups or ())
@@ -316,12 +333,14 @@ def aligned_documents(
                 at = [places[group] for group in times]
                 total = np.array(list(times.values()), np.int64) @ np.array([sums[i] for i in at], np.int64).reshape(-1, 5)
                 others = [pair for i, n in zip(at, times.values()) if rare[i] for pair in rare[i] * n]
-                out.append((doc_id, groups and ";".join(groups), len(groups or ()), *total.tolist(), others))
-            yield pd.DataFrame(out, columns=["doc_id", "groups", "n_groups", "n_a", "n_b", "n_links", "n_best", "count_sum", "rare"])
+                out.append((len(groups or ()), *total.tolist(), others))
+            *found, others = zip(*out)
+            columns = [rows["doc_id"], rows["groups"], *(pa.array(column, pa.int64()) for column in found), pa.array(others, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "groups", "n_groups", "n_a", "n_b", "n_links", "n_best", "count_sum", "rare"])
 
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     schema = f"doc_id {kind}, groups string, n_groups bigint, n_a bigint, n_b bigint, n_links bigint, n_best bigint, count_sum bigint, rare array<bigint>"
-    measured = aligned.mapInPandas(measure, schema)
+    measured = aligned.mapInArrow(measure, schema)
     if len(table[0]) < common_pairs:
         return measured.select("doc_id", "groups", *numbers)
     measured = stored(measured.withColumn("row", F.monotonically_increasing_id()), "measured")

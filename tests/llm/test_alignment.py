@@ -9,9 +9,11 @@ from functools import reduce
 from operator import add
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 
+from stratum.llm import alignment
 from stratum.llm.alignment import Fragment, aligned_documents, aligner, fragment, range_fragments
 
 DIR = os.environ.get("TOKENIZER_DIR")
@@ -90,3 +92,10 @@ def test_fragments_join_in_any_grouping(a_ends, b_ends, size, data):
         i = data.draw(st.integers(0, len(parts) - 2))
         parts[i : i + 2] = [parts[i] + parts[i + 1]]
     assert parts[0].groups() == expected
+
+
+def test_few_rows_of_a_batch_are_held_at_a_time():
+    rows = pa.RecordBatch.from_pydict({"groups": [f"{i}|{i}" for i in range(1000)]})
+    views = list(alignment._few_rows(rows))
+    assert max(view.num_rows for view in views) == alignment.ROWS_AT_ONCE
+    assert pa.Table.from_batches(views).equals(pa.Table.from_batches([rows]))
