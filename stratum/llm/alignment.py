@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
 from itertools import accumulate, chain, groupby
@@ -20,6 +20,7 @@ from operator import add
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 from stratum.llm.tables import stored
@@ -30,6 +31,7 @@ COMMON_PAIRS = 1 << 20  #: token pairs whose counts every task holds
 CACHED = 100_000  #: words or groups that a task remembers
 AT_ONCE = 1 << 18  #: characters of texts that a task aligns together
 ROWS_AT_ONCE = 256  #: rows that a task holds as Python objects
+COUNTED_AT_ONCE = 64  #: rows whose groups a task counts together
 #: What byte-level BPE never merges across: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -245,13 +247,38 @@ def align_long(texts: DataFrame, files: tuple[str, str], range_bytes: int) -> Da
     return fragments.select("row", F.when(F.col("ok"), F.concat_ws(";", head, F.nullif("closed", F.lit("")))).alias("groups"))
 
 
-def _few_rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _few_rows(batch: pa.RecordBatch, n: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """Views of a batch, so that only a few of its texts become Python objects at a time."""
-    return (batch.slice(start, ROWS_AT_ONCE) for start in range(0, batch.num_rows, ROWS_AT_ONCE))
+    return (batch.slice(start, n) for start in range(0, batch.num_rows, n))
 
 
-def _groups_of(rows: pa.RecordBatch) -> Iterator[list[str] | None]:
-    return (groups.split(";") if groups else None for groups in rows["groups"].to_pylist())
+def _occurrences(rows: pa.RecordBatch) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different groups of some rows, then for each occurrence in order its row and its place among them."""
+    found = pc.split_pattern(rows["groups"], ";")
+    groups = found.flatten().dictionary_encode()
+    return groups.dictionary.to_pylist(), pc.list_parent_indices(found).to_numpy(), groups.indices.to_numpy().astype(np.int64)
+
+
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of consecutive stretches of ``values``, each as long as ``sizes`` says."""
+    total = np.concatenate([np.zeros((1, *values.shape[1:]), np.int64), np.cumsum(values, axis=0, dtype=np.int64)])
+    ends = np.cumsum(sizes)
+    return total[ends] - total[ends - sizes]
+
+
+def _members(chosen: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the members of ``chosen`` stretches of an array, and which choice each of them comes from."""
+    n = sizes[chosen]
+    choice = np.repeat(np.arange(len(chosen)), n)
+    first = (np.cumsum(sizes) - sizes)[chosen] - (np.cumsum(n) - n)
+    return first[choice] + np.arange(len(choice)), choice
+
+
+def _linked(groups: list[str], links: Callable[[str], tuple[int, int, list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of A tokens, B tokens and links of each group, and all their pairs in a row."""
+    found = list(map(links, groups))
+    numbers = np.array([(n_a, n_b, len(pairs)) for n_a, n_b, pairs in found], np.int64).reshape(-1, 3)
+    return numbers, np.fromiter(chain.from_iterable(pairs for *_, pairs in found), np.int64)
 
 
 def aligned_documents(
@@ -293,11 +320,19 @@ def aligned_documents(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner(*files).known.clear()  # words are aligned by now
-        links = lru_cache(CACHED)(lambda group: aligner(*files).links(group)[2])
+        links = lru_cache(CACHED)(aligner(*files).links)
         for batch in batches:
             counts = Counter()
-            for groups in chain.from_iterable(map(_groups_of, _few_rows(batch))):
-                counts.update({pair for group in set(groups or ()) for pair in links(group)})
+            for rows in _few_rows(batch, COUNTED_AT_ONCE):
+                groups, row, group = _occurrences(rows)
+                if not groups:
+                    continue
+                numbers, pairs = _linked(groups, links)
+                ids, pair = np.unique(pairs, return_inverse=True)
+                row, group = np.divmod(np.unique(row * len(groups) + group), len(groups))  # a group counts once a row
+                at, choice = _members(group, numbers[:, 2])
+                once = np.unique(row[choice] * len(ids) + pair[at]) % len(ids)  # so does a pair of several groups
+                counts.update(dict(zip(ids.tolist(), np.bincount(once, minlength=len(ids)).tolist())))
             found = [pa.array(np.fromiter(column, np.int64, len(counts))) for column in (counts.keys(), counts.values())]
             yield pa.RecordBatch.from_arrays(found, names=["pair", "docs"])
 
@@ -309,33 +344,21 @@ def aligned_documents(
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner(*files).known.clear()
-        known, known_docs, known_best = table
-        or_none = np.append(known, -1)  # what a search finds that ends behind the last pair
-        sums, rare, places = [], [], {}
-
-        def place(group: str) -> int:
-            """Where the numbers of a group stand in ``sums``."""
-            n_a, n_b, pairs = aligner(*files).links(group)
-            at = np.searchsorted(known, pairs)
-            found = or_none[at] == pairs
-            sums.append((n_a, n_b, len(pairs), int(known_best[at[found]].sum()), int(known_docs[at[found]].sum())))
-            rare.append(np.array(pairs)[~found].tolist())
-            return len(sums) - 1
-
-        for rows in chain.from_iterable(map(_few_rows, batches)):
-            out = []
-            for groups in _groups_of(rows):
-                if len(places) >= CACHED:
-                    sums, rare, places = [], [], {}
-                times = Counter(groups or ())
-                for group in times.keys() - places.keys():
-                    places[group] = place(group)
-                at = [places[group] for group in times]
-                total = np.array(list(times.values()), np.int64) @ np.array([sums[i] for i in at], np.int64).reshape(-1, 5)
-                others = [pair for i, n in zip(at, times.values()) if rare[i] for pair in rare[i] * n]
-                out.append((len(groups or ()), *total.tolist(), others))
-            *found, others = zip(*out)
-            columns = [rows["doc_id"], rows["groups"], *(pa.array(column, pa.int64()) for column in found), pa.array(others, pa.list_(pa.int64()))]
+        links = lru_cache(CACHED)(aligner(*files).links)
+        # one more entry for what a search finds that ends behind the last pair
+        known, known_docs, known_best = (np.append(column, last) for column, last in zip(table, (-1, 0, False)))
+        for rows in chain.from_iterable(_few_rows(batch, COUNTED_AT_ONCE) for batch in batches):
+            groups, row, group = _occurrences(rows)
+            n_groups = np.bincount(row, minlength=rows.num_rows)
+            numbers, pairs = _linked(groups, links)
+            at = np.searchsorted(known[:-1], pairs)
+            found = known[at] == pairs
+            of_pairs = np.stack([known_best[at] * found, known_docs[at] * found, ~found], axis=1)
+            of_groups = np.hstack([numbers, _sums(of_pairs, numbers[:, 2])])
+            *sums, n_rare = _sums(of_groups[group], n_groups).T
+            others = pairs[~found][_members(group, of_groups[:, -1])[0]]
+            ends = pa.array(np.append(0, np.cumsum(n_rare)), pa.int32())
+            columns = [rows["doc_id"], rows["groups"], *map(pa.array, (n_groups, *sums)), pa.ListArray.from_arrays(ends, pa.array(others))]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "groups", "n_groups", "n_a", "n_b", "n_links", "n_best", "count_sum", "rare"])
 
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]

@@ -99,3 +99,11 @@ def test_few_rows_of_a_batch_are_held_at_a_time():
     views = list(alignment._few_rows(rows))
     assert max(view.num_rows for view in views) == alignment.ROWS_AT_ONCE
     assert pa.Table.from_batches(views).equals(pa.Table.from_batches([rows]))
+
+
+def test_groups_that_recur_become_python_objects_once():
+    rows = pa.RecordBatch.from_pydict({"groups": ["1|2;3|4;1|2", None, "3|4;3|4", "5|6"]})
+    groups, row, group = alignment._occurrences(rows.slice(1))
+    assert groups == ["3|4", "5|6"] and row.tolist() == [1, 1, 2] and group.tolist() == [0, 0, 1]
+    groups, row, group = alignment._occurrences(rows)
+    assert groups == ["1|2", "3|4", "5|6"] and row.tolist() == [0, 0, 0, 2, 2, 3] and group.tolist() == [0, 1, 0, 1, 1, 2]
