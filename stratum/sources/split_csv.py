@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -166,32 +166,56 @@ def csv_split_scan(
     return parsed(csv_records(spark, path).where("record_number > 0"), columns, keep_empty_strings).select("record_number", "fields.*")
 
 
-def _lines_are_records(spark: SparkSession, path: str) -> bool:
-    """Whether every line is a record or blank: no value holds a line break, and lines end alike for every reader."""
-    inner_return = F.instr("value", "\r").between(1, F.char_length("value") - 1)
-    only_spaces = F.col("value").rlike(r"^[\x00-\x20]+\z") & ~F.col("blank")
-    return not _lines(spark, path).agg(F.bool_or(F.col("flips") | inner_return | only_spaces)).first()[0]
+def _look_through(spark: SparkSession, path: str, header: str) -> tuple[bool, bool]:
+    """Whether every line is a record or blank, and whether exactly one line, the first, reads ``header``.
+
+    Lines are records if no value holds a line break, and lines end alike for every reader.
+    """
+    value = F.col("value")
+    # few lines can matter, so only these are looked at closely
+    lines = _lines(spark, path).where(F.contains(value, F.lit('"')) | F.contains(value, F.lit("\r")) | (value < "!") | (value == header))
+    inner_return = F.instr(value, "\r").between(1, F.char_length(value) - 1)
+    only_spaces = value.rlike(r"^[\x00-\x20]+\z") & ~F.col("blank")
+    found = lines.agg(F.bool_or(F.col("flips") | inner_return | only_spaces).alias("others"), F.count_if(value == header).alias("headers")).first()
+    return not found["others"], found["headers"] == 1 and spark.read.text(path).first()[0] == header
+
+
+def _fields_of_lines(spark: SparkSession, path: str, header: str, schema: StructType, keep_empty_strings: bool) -> DataFrame:
+    """The columns of a file whose lines are records: lines without quotes are split at their commas, others parsed as CSV."""
+    value = F.col("value")
+    plain = ~F.contains(value, F.lit('"')) & ~F.contains(value, F.lit("\\")) & (value >= "!")
+    parts = F.split(value, ",", -1)
+    split = F.struct(*[F.nullif(F.get(parts, F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(schema.fieldNames())])
+    lines = spark.read.text(path).where((value != "") & (value != header))
+    return lines.select(F.when(plain, split).otherwise(_from_csv(value, schema, keep_empty_strings)).alias("fields")).select("fields.*")
 
 
 def csv_multiline_scan(spark: SparkSession, path: str, keep_empty_strings: bool = False) -> DataFrame:
     """Headed CSV whose values may hold line breaks, as text.
 
-    A small file is read in one task. A large one is first searched for line breaks in values: without any, Spark can
-    split it at every line, else records are put together from parts.
+    A small file is read in one task. A large one is first searched for line breaks in values: without any, it can be
+    split at every line, else records are put together from parts.
     """
     largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
     if largest <= SPLIT_FROM:
         return csv_text_scan(spark, path, multiline=True, keep_empty_strings=keep_empty_strings)
-    if _lines_are_records(spark, path):
-        return csv_text_scan(spark, path, keep_empty_strings=keep_empty_strings)
+    rows = csv_text_scan(spark, path, keep_empty_strings=keep_empty_strings)
+    header = ",".join(rows.columns)
+    lines_are_records, header_is_plain = _look_through(spark, path, header)
+    if lines_are_records:
+        return _fields_of_lines(spark, path, header, rows.schema, keep_empty_strings) if header_is_plain else rows
     return csv_split_scan(spark, path, keep_empty_strings=keep_empty_strings).drop("record_number")
 
 
-def parsed(records: DataFrame, schema: StructType, keep_empty_strings: bool = False) -> DataFrame:
-    """``records`` with the struct ``fields`` in place of the text ``record``."""
+def _from_csv(record: Column, schema: StructType, keep_empty_strings: bool) -> Column:
     options = dict(DIALECT, multiLine="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", maxCharsPerColumn="-1")
     if keep_empty_strings:
         options["nullValue"] = EMPTY_IS_NOT_NULL
-    record = F.when(F.endswith("record", F.lit("\r")), F.expr("left(record, char_length(record) - 1)")).otherwise(F.col("record"))
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    return records.withColumn("fields", F.from_csv(record, types, options)).drop("record")
+    return F.from_csv(record, types, options)
+
+
+def parsed(records: DataFrame, schema: StructType, keep_empty_strings: bool = False) -> DataFrame:
+    """``records`` with the struct ``fields`` in place of the text ``record``."""
+    record = F.when(F.endswith("record", F.lit("\r")), F.expr("left(record, char_length(record) - 1)")).otherwise(F.col("record"))
+    return records.withColumn("fields", _from_csv(record, schema, keep_empty_strings)).drop("record")
