@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratum.lake import Lake
 from stratum.concurrent import run_all
-from stratum.sinks.csv import csv_sink_quoted
+from stratum.sinks.csv import csv_sink_lines, csv_sink_quoted
 from stratum.sinks.tables import table_append
 from stratum.sinks.widening import append_widening, widened_table
 from stratum.sources.csv import csv_scan_infer, csv_text_scan
 from stratum.sources.remote import fetch_to_staging
-from stratum.sources.split_csv import csv_multiline_scan
+from stratum.sources.split_csv import csv_scan_to_quote
 
 
 def require_landed(spark: SparkSession, folder: str) -> None:
@@ -57,9 +57,12 @@ def manifest_copy(
     def copy(folder: str, file_name: str):
         def run() -> str:
             target = lake.bronze(folder)
-            scan = csv_multiline_scan if multiline else csv_text_scan
-            rows = scan(spark, staged[file_name], keep_empty_strings=True)
-            csv_sink_quoted(rows, target, mode="overwrite", maxRecordsPerFile=records_per_file)
+            if multiline:
+                rows, are_lines = csv_scan_to_quote(spark, staged[file_name])
+            else:
+                rows, are_lines = csv_text_scan(spark, staged[file_name], keep_empty_strings=True), False
+            sink = csv_sink_lines if are_lines else csv_sink_quoted
+            sink(rows, target, mode="overwrite", maxRecordsPerFile=records_per_file)
             return target
 
         return run

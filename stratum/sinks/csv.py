@@ -21,6 +21,14 @@ def csv_sink_quoted(df: DataFrame, path: str, mode: str = "overwrite", **options
     text.write.mode(mode).options(**opts).csv(path)
 
 
+def csv_sink_lines(lines: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
+    """Write CSV lines, in one column named like their header, as they are to a folder of headed part files."""
+    # a line holds no line end, so with these characters nothing in it is quoted or escaped again
+    opts = dict(header=True, sep="\n", quote="\r", escape="\r", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    opts.update(options)
+    lines.write.mode(mode).options(**opts).csv(path)
+
+
 def csv_sink(
     df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None, **options
 ) -> None:

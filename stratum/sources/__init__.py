@@ -10,7 +10,7 @@ from stratum.sources.csv import (
 )
 from stratum.sources.literal import rows_frame
 from stratum.sources.remote import fetch_to_staging, remote_csv_source
-from stratum.sources.split_csv import csv_multiline_scan, csv_split_scan
+from stratum.sources.split_csv import csv_multiline_scan, csv_scan_to_quote, csv_split_scan
 from stratum.sources.tables import (
     named_stream_source,
     source_table,
@@ -22,6 +22,7 @@ from stratum.sources.tables import (
 __all__ = [
     "csv_multiline_scan",
     "csv_scan_infer",
+    "csv_scan_to_quote",
     "csv_split_scan",
     "csv_stream_source",
     "csv_text_scan",

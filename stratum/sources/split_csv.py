@@ -190,21 +190,54 @@ def _fields_of_lines(spark: SparkSession, path: str, header: str, schema: Struct
     return lines.select(F.when(plain, split).otherwise(_from_csv(value, schema, keep_empty_strings)).alias("fields")).select("fields.*")
 
 
+def _quoted_lines(spark: SparkSession, path: str, header: str, schema: StructType) -> DataFrame:
+    """The records of a file whose lines are records, each as a CSV line with every field quoted.
+
+    The one column is named like the quoted header. Lines without quotes and with as many fields as the header get their
+    quotes as they are; others are parsed and written anew.
+    """
+    value, quoted = F.col("value"), F.col("quoted")
+    lines = spark.read.text(path).where((value != "") & (value != header))
+    lines = lines.select("value", F.concat(F.lit('"'), F.replace(value, F.lit(","), F.lit('","')), F.lit('"')).alias("quoted"))
+    plain = ~F.contains(value, F.lit('"')) & ~F.contains(value, F.lit("\\")) & (value >= "!")
+    plain &= F.octet_length(quoted) - F.octet_length(value) == 2 * len(schema)  # two more for each field
+    options = dict(DIALECT, quoteAll="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+    anew = F.to_csv(_from_csv(value, schema, True), options)
+    return lines.select(F.when(plain, quoted).otherwise(anew).alias(",".join(f'"{c}"' for c in schema.fieldNames())))
+
+
 def csv_multiline_scan(spark: SparkSession, path: str, keep_empty_strings: bool = False) -> DataFrame:
     """Headed CSV whose values may hold line breaks, as text.
 
     A small file is read in one task. A large one is first searched for line breaks in values: without any, it can be
     split at every line, else records are put together from parts.
     """
+    return _multiline_scan(spark, path, keep_empty_strings, False)[0]
+
+
+def csv_scan_to_quote(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
+    """The rows of ``csv_multiline_scan`` for a fully quoted copy, and whether they already are quoted lines.
+
+    Lines of a large file without line breaks in its values need not be taken apart into fields. They come in one
+    column, for ``csv_sink_lines``; other rows have the columns of the file, for ``csv_sink_quoted``.
+    """
+    return _multiline_scan(spark, path, True, True)
+
+
+def _multiline_scan(spark: SparkSession, path: str, keep_empty_strings: bool, quoted: bool) -> tuple[DataFrame, bool]:
     largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
     if largest <= SPLIT_FROM:
-        return csv_text_scan(spark, path, multiline=True, keep_empty_strings=keep_empty_strings)
+        return csv_text_scan(spark, path, multiline=True, keep_empty_strings=keep_empty_strings), False
     rows = csv_text_scan(spark, path, keep_empty_strings=keep_empty_strings)
     header = ",".join(rows.columns)
     lines_are_records, header_is_plain = _look_through(spark, path, header)
-    if lines_are_records:
-        return _fields_of_lines(spark, path, header, rows.schema, keep_empty_strings) if header_is_plain else rows
-    return csv_split_scan(spark, path, keep_empty_strings=keep_empty_strings).drop("record_number")
+    if not lines_are_records:
+        return csv_split_scan(spark, path, keep_empty_strings=keep_empty_strings).drop("record_number"), False
+    if not header_is_plain:
+        return rows, False
+    if quoted and '"' not in header and "\\" not in header:
+        return _quoted_lines(spark, path, header, rows.schema), True
+    return _fields_of_lines(spark, path, header, rows.schema, keep_empty_strings), False
 
 
 def _from_csv(record: Column, schema: StructType, keep_empty_strings: bool) -> Column:

@@ -8,8 +8,9 @@ import tempfile
 
 import pytest
 
+from stratum.sinks.csv import csv_sink_lines, csv_sink_quoted
 from stratum.sources.csv import csv_text_scan
-from stratum.sources.split_csv import csv_headers_and_records, csv_multiline_scan, csv_split_scan
+from stratum.sources.split_csv import csv_headers_and_records, csv_multiline_scan, csv_scan_to_quote, csv_split_scan
 from tests.support import bag
 
 # made up for the test: values with everything that can confuse a reader that begins in their middle
@@ -96,3 +97,24 @@ def test_large_files_without_breaks_in_values_are_split_at_lines(spark, small_pa
         out.write(f'9,"two\nlines"{end}   {end}')
     again = csv_multiline_scan(spark, path, keep_empty_strings=True)
     assert bag(again.collect()) == bag(csv_text_scan(spark, path, multiline=True, keep_empty_strings=True).collect())
+
+
+def test_large_files_without_breaks_in_values_are_quoted_line_by_line(spark, small_parts, monkeypatch):
+    monkeypatch.setattr("stratum.sources.split_csv.SPLIT_FROM", 0)
+    folder = tempfile.mkdtemp(prefix="stratum-csv-")
+    path = os.path.join(folder, "file.csv")
+    odd = ['7,', '8,""', ',', '9', '10,a,b', ' 11, b ', '12,"a \\"b\\", c"', '13,a\\b', '14,"a,b"', '15,\x00\x01\té', '#16,x', '"17",x', '18,a"b"c']  # made up
+    with open(path, "w", newline="", encoding="utf-8") as out:
+        out.write("\n".join(["id,text", *(f"{i},text of {i}" for i in range(100, 400)), "", *odd, ""]))
+
+    def lines_of(name):
+        files = [f"{folder}/{name}/{f}" for f in os.listdir(f"{folder}/{name}") if f.endswith(".csv")]
+        texts = [open(f, encoding="utf-8", newline="").read() for f in files]
+        assert all(text.startswith('"id","text"\n') and text.endswith("\n") for text in texts)
+        return sorted(line for text in texts for line in text.split("\n")[1:-1])
+
+    lines, are_lines = csv_scan_to_quote(spark, path)
+    assert are_lines and lines.columns == ['"id","text"']
+    csv_sink_lines(lines, f"{folder}/lines", maxRecordsPerFile=50)
+    csv_sink_quoted(csv_text_scan(spark, path, multiline=True, keep_empty_strings=True), f"{folder}/fields")
+    assert lines_of("lines") == lines_of("fields") and len(lines_of("lines")) == 300 + len(odd)
