@@ -29,7 +29,8 @@ RANGE_BYTES = 1 << 16  #: bytes in a range; texts up to this size are aligned wh
 FAN_IN = 8  #: ranges joined into the next larger one
 COMMON_PAIRS = 1 << 20  #: token pairs whose counts every task holds
 CACHED = 100_000  #: words or groups that a task remembers
-AT_ONCE = 1 << 18  #: characters of texts that a task aligns together
+AT_ONCE = 1 << 20  #: characters of texts that a task aligns together
+LEARNED_AT_ONCE = 2000  #: new words that are encoded together; in longer strings each takes sentencepiece more time
 ROWS_AT_ONCE = 256  #: rows that a task holds as Python objects
 COUNTED_AT_ONCE = 64  #: rows whose groups a task counts together
 #: What byte-level BPE never merges across: contractions, letters, digits, other signs, white space.
@@ -77,14 +78,13 @@ def fragment(a: list[int], b: list[int], a_ends: np.ndarray, b_ends: np.ndarray)
     _, at_a, at_b = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
     if not len(at_a):
         return Fragment((a, b))
-    cuts = list(zip((at_a + 1).tolist(), (at_b + 1).tolist()))
+    a_cuts, b_cuts = (at_a + 1).tolist(), (at_b + 1).tolist()
     a_names, b_names = list(map(str, a)), list(map(str, b))
     closed = [
         f"{a_names[i]}|{b_names[j]}" if k - i == m - j == 1 else f"{','.join(a_names[i:k])}|{','.join(b_names[j:m])}"
-        for (i, j), (k, m) in zip(cuts, cuts[1:])
+        for i, k, j, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])
     ]
-    (i, j), (k, m) = cuts[0], cuts[-1]
-    return Fragment((a[:i], b[:j]), closed, (a[k:], b[m:]))
+    return Fragment((a[: a_cuts[0]], b[: b_cuts[0]]), closed, (a[a_cuts[-1] :], b[b_cuts[-1] :]))
 
 
 def words(text: str) -> list[str]:
@@ -135,21 +135,22 @@ class Aligner:
             return
         ends = self.ends(tokens)
         groups, closed = fragment(*tokens, *ends).groups(), np.intersect1d(*ends, assume_unique=True)
-        after = (np.searchsorted(closed, np.cumsum([len(word.encode()) for word in new])) + 1).tolist()
-        self.known.update((word, ";".join(groups[i:k])) for word, i, k in zip(new, [0, *after], after))
+        after = (np.searchsorted(closed, np.cumsum(list(map(len, map(str.encode, new))))) + 1).tolist()
+        self.known.update(zip(new, [groups[i] if k - i == 1 else ";".join(groups[i:k]) for i, k in zip([0, *after], after)]))
 
     def groups(self, texts: list[str]) -> list[str | None]:
         """Groups of each text, joined word by word. None if it is empty or either tokenizer doesn't give back its bytes."""
         if len(self.known) >= CACHED:
             self.known.clear()
         cut = [words(" " + text) if text else [] for text in texts]
-        new = {word for found in cut for word in found if word not in self.known}
+        new = set().union(*cut).difference(self.known)
         last = {found[-1] for found in cut if found and found[-1][-1].isspace()} & new
         for together in ([word] for word in last):
             self.learn(together)
-        if new := list(new - last):
-            self.learn(new)
-        parts = ([self.known[word] for word in found] for found in cut)
+        new = list(new - last)
+        for start in range(0, len(new), LEARNED_AT_ONCE):
+            self.learn(new[start : start + LEARNED_AT_ONCE])
+        parts = (list(map(self.known.__getitem__, found)) for found in cut)
         return [None if not part or None in part else ";".join(part) for part in parts]
 
     def links(self, group: str) -> tuple[int, int, list[int]]:
@@ -297,6 +298,9 @@ def aligned_documents(
     Null and empty texts, and texts whose bytes a tokenizer changes, have null groups and zeros. Repeated rows
     count each. Other columns are ignored. The ``common_pairs`` most frequent pairs are counted where the text
     is; others are looked up by a join.
+
+    Aligned texts are wide. Where executors have little memory outside the heap, lower
+    ``spark.sql.execution.arrow.maxRecordsPerBatch`` until the result is evaluated; ``ROWS_AT_ONCE`` costs no time.
     """
     files = ranks_file, model_file
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))

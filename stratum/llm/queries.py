@@ -15,6 +15,7 @@ SHINGLE_WORDS, MAX_BITS = 3, 2
 #: Target shares of tokens; the domain of a labelled document follows from its label.
 DOMAIN_WEIGHTS = {"clean": 0.99, "toxic": 0.01}
 DOMAIN = "if(toxic = 1, 'toxic', if(toxic = 0, 'clean', null))"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,7 +83,11 @@ def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     """Every document's tokens in two public tokenizers, aligned by bytes; the digest is of the groups.
 
     ``tokenizer_dir`` holds the tokenizers' files on every node (default: environment variable TOKENIZER_DIR).
+    Lowers ``spark.sql.execution.arrow.maxRecordsPerBatch`` of the session, and leaves it so, as the result is
+    evaluated later: aligned texts are wide, and each task holds several copies of a batch outside the heap.
     """
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= alignment.ROWS_AT_ONCE:
+        spark.conf.set(BATCH_ROWS, alignment.ROWS_AT_ONCE)
     files = [f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}" for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
     aligned = alignment.aligned_documents(table(spark, folder, "documents"), *files)
     digest = F.when(F.col("groups").isNull(), "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 
-from stratum.llm import alignment
+from stratum.llm import alignment, queries
 from stratum.llm.alignment import Fragment, aligned_documents, aligner, fragment, range_fragments
 
 DIR = os.environ.get("TOKENIZER_DIR")
@@ -107,3 +107,17 @@ def test_groups_that_recur_become_python_objects_once():
     assert groups == ["3|4", "5|6"] and row.tolist() == [1, 1, 2] and group.tolist() == [0, 0, 1]
     groups, row, group = alignment._occurrences(rows)
     assert groups == ["1|2", "3|4", "5|6"] and row.tolist() == [0, 0, 0, 2, 2, 3] and group.tolist() == [0, 1, 0, 1, 1, 2]
+
+
+def test_aligned_documents_reach_python_few_at_a_time(spark, tmp_path):
+    spark.range(1000).selectExpr("id AS doc_id", "'same words' AS text").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    before = spark.conf.get(queries.BATCH_ROWS)
+    try:
+        aligned = queries.aligned_tokens(spark, str(tmp_path), DIR)
+        assert aligned.where("n_a = 2").count() == 1000
+        sizes = spark.range(1000, numPartitions=1).mapInArrow(
+            lambda batches: (pa.RecordBatch.from_pydict({"n": [batch.num_rows]}) for batch in batches), "n bigint"
+        )
+        assert max(r["n"] for r in sizes.collect()) == alignment.ROWS_AT_ONCE
+    finally:
+        spark.conf.set(queries.BATCH_ROWS, before)
